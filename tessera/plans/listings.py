@@ -288,3 +288,15 @@ def listings_statistics_report(spark: SparkSession, tables_dir: str, out_dir: st
         step(spark, tables_dir).write.mode("overwrite").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "result string, path string, rows bigint")
+
+
+# --- neighbourhood features ---------------------------------------------------------
+
+def area_feature_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tessera.sources.geo import feature_summary
+    return feature_summary(read_table(spark, tables_dir, "area_features"))
+
+
+def area_feature_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tessera.sources.geo import feature_bounds
+    return feature_bounds(read_table(spark, tables_dir, "area_features"))

@@ -231,3 +231,17 @@ COLLINEAR_FEATURES = "SELECT *, coalesce(abs_correlation > 0.8, false) AS collin
         f"CASE WHEN var_samp({a}) > 0 AND var_samp({b}) > 0 THEN abs(covar_samp({a}, {b}) / sqrt(var_samp({a}) * var_samp({b}))) END AS abs_correlation "
         f"FROM listings WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
         for i, a in enumerate(_COLL) for j, b in enumerate(_COLL) if j > i) + ")"
+
+_POSITION = r"\[\s*(-?[0-9.eE+\-]+)\s*,\s*(-?[0-9.eE+\-]+)\s*\]"
+
+AREA_FEATURE_SCAN = f"""
+SELECT feature_id, name, geometry_type, CAST(len(regexp_extract_all(coordinates, '{_POSITION}')) AS BIGINT) AS points,
+       list_sort(avgbedrooms) AS distribution, list_max(list_transform(avgbedrooms, lambda s: s.total)) AS max_total
+FROM area_features
+"""
+
+AREA_FEATURE_BOUNDS = f"""
+WITH p AS (SELECT unnest(regexp_extract_all(coordinates, '{_POSITION}', 1))::DOUBLE AS lon,
+                  unnest(regexp_extract_all(coordinates, '{_POSITION}', 2))::DOUBLE AS lat FROM area_features)
+SELECT min(lon) AS min_lon, min(lat) AS min_lat, max(lon) AS max_lon, max(lat) AS max_lat FROM p
+"""

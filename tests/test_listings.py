@@ -35,6 +35,8 @@ CASES = {
     "size_covariance_by_neighbourhood": Q.SIZE_COVARIANCE_BY_NEIGHBOURHOOD,
     "size_correlation_by_neighbourhood": Q.SIZE_CORRELATION_BY_NEIGHBOURHOOD,
     "collinear_features": Q.COLLINEAR_FEATURES,
+    "area_feature_scan": Q.AREA_FEATURE_SCAN,
+    "area_feature_bounds": Q.AREA_FEATURE_BOUNDS,
 }
 
 
