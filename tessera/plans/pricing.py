@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as fe
 from tessera.operators import models as mo
 from tessera.plans.listings import listings
-from tessera.session import fresh_dir
+from tessera.session import cut_lineage, fresh_dir
 
 LASSO_ALPHAS = [10 ** (-1 + 11 * i / 49) for i in range(50)]
 LASSO_LOG_ALPHAS = [10 ** (-10 + 30 * i / 49) for i in range(50)]
@@ -277,10 +277,25 @@ def fitted_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict
     centres = mo.nystrom_centres(train, "raw_features", KERNEL_CENTRES)
     coef = mo.kernel_ridge_fit(train, "raw_features", KERNEL_GAMMA, KERNEL_ALPHA, centres)
     predictors["kernel_ridge"] = lambda df: mo.kernel_predict(df, "raw_features", centres, coef, KERNEL_GAMMA)
+    svr_pred = _best_svr(spark, tables_dir)
+    predictors["rbf_svr"] = lambda df: df.join(
+        svr_pred.select("listing_id", "split", F.col("prediction")).dropDuplicates(["listing_id", "split"]),
+        ["listing_id", "split"])
     return vecs, {"models": predictors, "boosted": boosted}
 
 
-PREDICTION_MODELS = ["lasso", "tree_tuned", "random_forest", "gradient_boosting", "kernel_ridge"]
+def _best_svr(spark, tables_dir) -> DataFrame:
+    """Predictions of the SVR refitted at its tuned setting, for every modelling row."""
+    def compute():
+        _, _, best, pred = _svr(spark, tables_dir, SVR_GAMMAS, SVR_CS, 5, SVR_FEATURES, SVR_ROUNDS)
+        return best, cut_lineage(pred.select("listing_id", "split", "prediction"))
+    key = (os.path.abspath(tables_dir), "svr")
+    if key not in _TUNED:
+        _TUNED[key] = compute()
+    return _TUNED[key][1]
+
+
+PREDICTION_MODELS = ["lasso", "tree_tuned", "random_forest", "gradient_boosting", "rbf_svr", "kernel_ridge"]
 CHOSEN = ["tree_tuned", "gradient_boosting", "rbf_svr"]
 
 
@@ -366,3 +381,42 @@ PRICE_LOG_TARGET_SQL = f"""
 SELECT listing_id, split, price, CASE WHEN price > 0 THEN ln(price) END AS log_price
 FROM ({PRICE_MODEL_FRAME_SQL})
 """
+
+
+# --- RBF support-vector regression (random Fourier features) -------------------------
+
+SVR_FEATURES = 100
+SVR_ROUNDS = 30
+
+
+def _svr(spark, tables_dir, gammas, cs, folds, width, rounds):
+    from tessera.operators import svr
+    vecs = price_feature_vectors(spark, tables_dir).withColumn("_fold", fe.fold_of(F.col("listing_id"), folds))
+    train = vecs.where(F.col("split") == "train")
+    grid = svr.SvrGrid(gammas, cs, folds, width=width)
+    weights, medians, maps = svr.train_svr_grid(train, grid, rounds=rounds)
+    scores = svr.heldout_r2(train, weights, medians, maps, grid)
+    best = max(scores, key=lambda key: (scores[key], -key[1], -key[0]))
+    refit = grid.models.index((best[0], best[1], folds))
+    pred = svr.svr_predict(vecs, weights, medians, maps, grid, [refit]).withColumnRenamed(
+        f"prediction_{refit}", "prediction")
+    return grid, scores, best, pred
+
+
+def rbf_svr_grid(spark: SparkSession, tables_dir: str, gammas=None, cs=None, folds: int = 5,
+                 width: int = SVR_FEATURES, rounds: int = SVR_ROUNDS) -> DataFrame:
+    """Cross-validated (C, γ) grid of ε-insensitive RBF regression on scaled features, with
+    the kernel approximated by ``width`` random Fourier features."""
+    gammas, cs = gammas or SVR_GAMMAS, cs or SVR_CS
+    grid, scores, best, pred = _svr(spark, tables_dir, gammas, cs, folds, width, rounds)
+    split_scores = {r["split"]: r["r2"] for r in mo.regression_scores(pred, by=["split"]).collect()}
+    if gammas is SVR_GAMMAS and cs is SVR_CS and folds == 5:
+        _TUNED[(os.path.abspath(tables_dir), "svr")] = (best, cut_lineage(pred.select("listing_id", "split", "prediction")))
+    rows = []
+    for (g, c), v in sorted(scores.items()):
+        is_best = (g, c) == best
+        rows.append((float(cs[c]), float(gammas[g]), v, is_best,
+                     split_scores.get("train") if is_best else None,
+                     split_scores.get("test") if is_best else None))
+    return spark.createDataFrame(rows, "c double, gamma double, mean_cv_r2 double, best boolean, "
+                                       "train_r2 double, test_r2 double")

@@ -66,3 +66,21 @@ def test_kernel_ridge_beats_mean_on_smooth_function(spark):
     coef = mo.kernel_ridge_fit(train, "raw_features", 2.0, 0.01, c)
     pred = mo.kernel_predict(df.where("split = 'test'"), "raw_features", c, coef, 2.0)
     assert mo.r2_of(pred) > 0.95
+
+
+def test_svr_fits_smooth_function_and_ignores_partitioning(spark):
+    from tessera.operators import svr
+    rng = np.random.default_rng(3)
+    x = rng.uniform(-2, 2, size=(300, 1))
+    y = np.sin(2 * x[:, 0]) * 3
+    rows = [(i, float(y[i]), [float(x[i, 0])], i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "listing_id long, label double, features array<double>, _fold int")
+    grid = svr.SvrGrid([1.0], [10.0], folds=3, width=60, epsilon=0.1)
+    w1, m1, maps = svr.train_svr_grid(df.coalesce(1), grid, rounds=40)
+    w4, m4, _ = svr.train_svr_grid(df.repartition(4), grid, rounds=120)
+    scores = svr.heldout_r2(df, w1, m1, maps, grid)
+    assert scores[(0, 0)] > 0.95
+    refit = grid.models.index((0, 0, 3))
+    p1 = svr.svr_predict(df, w1, m1, maps, grid, [refit]).select(f"prediction_{refit}").toPandas().iloc[:, 0]
+    p4 = svr.svr_predict(df, w4, m4, maps, grid, [refit]).select(f"prediction_{refit}").toPandas().iloc[:, 0]
+    assert np.max(np.abs(p1.to_numpy() - p4.to_numpy())) < 0.05
