@@ -386,7 +386,7 @@ FROM ({PRICE_MODEL_FRAME_SQL})
 # --- RBF support-vector regression (random Fourier features) -------------------------
 
 SVR_FEATURES = 100
-SVR_ROUNDS = 30
+SVR_ROUNDS = 15
 
 
 def _svr(spark, tables_dir, gammas, cs, folds, width, rounds):
