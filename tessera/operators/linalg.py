@@ -125,7 +125,7 @@ def gradient_descent(df: DataFrame, y: str, x: str, iterations: int = 2000,
 # --- many small matrices ----------------------------------------------------------
 
 def dedupe_matrix_rows(df: DataFrame, matrix: str, row: str) -> DataFrame:
-    """Keep one copy of each (matrix, row) pair; copies are identical by contract of the data."""
+    """Keep one copy of each (matrix, row) pair; repeated records of a row are identical copies."""
     return df.dropDuplicates([matrix, row])
 
 

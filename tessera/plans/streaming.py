@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as msg
-from tessera.session import read_table
+from tessera.session import cut_lineage, read_table
 
 DIMENSIONS = {"user": ("user_total_bytes", "user_bytes_total"),
               "antenna": ("antenna_total_bytes", "antenna_bytes_total"),
@@ -66,9 +66,10 @@ def late_event_drops(messages: DataFrame, trigger_interval: str = "1 minute",
     maxima are aggregated first (one row per batch), so the running maximum is a window
     over batches, not over events.
     """
-    events = msg.with_validation(messages).where(F.col("reason").isNull()).select(
+    # parsed once and stored: the events feed both the per-batch maxima and the final join
+    events = cut_lineage(msg.with_validation(messages).where(F.col("reason").isNull()).select(
         "msg_id", "broker_time", "event_time", "id", "antenna_id", "bytes", "app",
-        F.window("broker_time", trigger_interval).start.alias("batch"))
+        F.window("broker_time", trigger_interval).start.alias("batch")))
     batches = events.groupBy("batch").agg(F.max("event_time").alias("_max"))
     running = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = batches.select("batch", (F.max("_max").over(running)
