@@ -71,8 +71,11 @@ def price_log_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.log_target(model_frame(spark, tables_dir))
 
 
-def _vectors(spark, tables_dir) -> DataFrame:
-    return price_feature_vectors(spark, tables_dir).persist()
+def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows the models can use: every feature present (a null feature, such as a
+    missing guest count, cannot be scored by any of the models)."""
+    vecs = price_feature_vectors(spark, tables_dir)
+    return vecs.where(F.forall("raw_features", lambda v: v.isNotNull()))
 
 
 def _alpha_table(spark, results, best) -> DataFrame:
@@ -88,13 +91,13 @@ def _lasso_search(spark, vecs: DataFrame, label: str, alphas, folds: int = 10):
 
 
 def lasso_alpha_search(spark: SparkSession, tables_dir: str, alphas=None, folds: int = 10) -> DataFrame:
-    vecs = price_feature_vectors(spark, tables_dir)
+    vecs = model_rows(spark, tables_dir)
     _, results, best = _lasso_search(spark, vecs, "label", alphas or LASSO_ALPHAS, folds)
     return _alpha_table(spark, results, best)
 
 
 def _log_vectors(spark, tables_dir) -> DataFrame:
-    vecs = price_feature_vectors(spark, tables_dir)
+    vecs = model_rows(spark, tables_dir)
     return vecs.withColumn("label", F.when(F.col("label") > 0, F.log("label")))
 
 
@@ -112,7 +115,7 @@ def lasso_model(spark, vecs: DataFrame, alphas, folds: int = 10):
 
 
 def lasso_coefficients(spark: SparkSession, tables_dir: str, alphas=None) -> DataFrame:
-    b, w, mse, _ = lasso_model(spark, price_feature_vectors(spark, tables_dir), alphas or LASSO_ALPHAS)
+    b, w, mse, _ = lasso_model(spark, model_rows(spark, tables_dir), alphas or LASSO_ALPHAS)
     rows = [(t, float(v), mse, float(np.sqrt(mse))) for t, v in zip(["intercept", *fe.MODEL_FEATURES], [b, *w])]
     return spark.createDataFrame(rows, "term string, weight double, train_mse double, train_rmse double")
 
@@ -138,7 +141,7 @@ def _search_table(spark, depths, metrics, best_depth, train_r2, test_r2, extra=N
 
 
 def _tree_like_search(spark, tables_dir, make, depths, folds, unlimited: bool):
-    vecs = mo.with_vectors(price_feature_vectors(spark, tables_dir), "raw_features", folds).persist()
+    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features", folds).persist()
     try:
         train = vecs.where(F.col("split") == "train")
         metrics = mo.depth_search(train, make, depths, folds)
@@ -174,7 +177,7 @@ def random_forest_depth_search(spark: SparkSession, tables_dir: str, depths=None
 
 
 def _boosting(spark, tables_dir, rounds, rates, folds):
-    vecs = mo.with_vectors(price_feature_vectors(spark, tables_dir), "raw_features", folds).persist()
+    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features", folds).persist()
     train = vecs.where(F.col("split") == "train")
     scores = mo.boosting_staged_cv(train, rounds, rates, folds)
     best = min(scores, key=lambda k: (-scores[k], k[0], -k[1]))
@@ -199,7 +202,7 @@ def gradient_boosting_grid(spark: SparkSession, tables_dir: str, rounds=None, ra
 def boosting_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importances of the boosting model refitted on all training rows at the tuned setting."""
     rounds, rate = _best_boosting(spark, tables_dir)
-    vecs = mo.with_vectors(price_feature_vectors(spark, tables_dir), "raw_features")
+    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features")
     model = mo.boosting_regressor(rounds, rate).fit(vecs.where(F.col("split") == "train"))
     return spark.createDataFrame(mo.relative_importances(model, fe.MODEL_FEATURES),
                                  "feature string, importance double, rank int")
@@ -211,7 +214,7 @@ KERNEL_CENTRES = 300
 
 
 def kernel_ridge(spark, tables_dir, gamma=KERNEL_GAMMA, alpha=KERNEL_ALPHA, centres=KERNEL_CENTRES):
-    vecs = price_feature_vectors(spark, tables_dir).persist()
+    vecs = model_rows(spark, tables_dir).persist()
     train = vecs.where(F.col("split") == "train")
     c = mo.nystrom_centres(train, "raw_features", centres)
     coef = mo.kernel_ridge_fit(train, "raw_features", gamma, alpha, c)
@@ -256,7 +259,7 @@ def _best_boosting(spark, tables_dir) -> tuple[int, float]:
 def fitted_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
     """Fit every model on the training rows; returns the feature rows and, per model, a
     function that adds ``prediction`` to a frame of them."""
-    vecs = mo.with_vectors(price_feature_vectors(spark, tables_dir), "raw_features").persist()
+    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features").persist()
     train = vecs.where(F.col("split") == "train")
     predictors = {}
     b, w, _, _ = lasso_model(spark, vecs, LASSO_ALPHAS)
@@ -391,7 +394,7 @@ SVR_ROUNDS = 15
 
 def _svr(spark, tables_dir, gammas, cs, folds, width, rounds):
     from tessera.operators import svr
-    vecs = price_feature_vectors(spark, tables_dir).withColumn("_fold", fe.fold_of(F.col("listing_id"), folds))
+    vecs = model_rows(spark, tables_dir).withColumn("_fold", fe.fold_of(F.col("listing_id"), folds))
     train = vecs.where(F.col("split") == "train")
     grid = svr.SvrGrid(gammas, cs, folds, width=width)
     weights, medians, maps = svr.train_svr_grid(train, grid, rounds=rounds)
