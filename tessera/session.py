@@ -21,7 +21,8 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     """Return a session with the settings every job here relies on.
 
     UTC session time (all hour and window arithmetic is UTC), adaptive execution with
-    partition coalescing and skew-join splitting, and Arrow for pandas transfers.
+    partition coalescing and skew-join splitting, Arrow for pandas transfers, dynamic
+    partition overwrite, and the RocksDB state store for streaming aggregations.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +34,10 @@ def build_session(master: str | None = None, app_name: str = "tessera",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # streaming state in RocksDB (off-heap, spills to local disk) with changelog checkpoints
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
