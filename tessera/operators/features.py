@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import cleaning as c
+from tessera.operators.quantiles import exact_quantiles
 
 MODEL_FEATURES = ["latitude", "longitude", "property_code", "bedrooms", "beds",
                   "guests_included", "reviews"]
@@ -58,11 +59,16 @@ def target_encoding(rows: DataFrame, cat: str = "property_type", y: str = "price
     """Per category: n, mean and median of ``y`` over training rows and the code
     ``(median + mean) / 2``; one default row (category null, ``is_default``) over all
     training rows encodes unseen and null categories."""
-    train = rows.where(F.col("split") == "train")
-    stats = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_price"), F.median(y).alias("median_price")]
-    per = train.where(F.col(cat).isNotNull()).groupBy(cat).agg(*stats).withColumn("is_default", F.lit(False))
-    default = train.agg(*stats).select(F.lit(None).cast("string").alias(cat), "n", "mean_price",
-                                       "median_price", F.lit(True).alias("is_default"))
+    train = rows.where(F.col("split") == "train").select(cat, F.col(y).cast("double").alias("_y"))
+    typed = train.where(F.col(cat).isNotNull())
+    per = (typed.groupBy(cat).agg(F.avg("_y").alias("mean_price"))
+           .join(exact_quantiles(typed, [cat], "_y", [0.5]), cat)
+           .select(cat, "n", "mean_price", F.col("q")[0].alias("median_price"), F.lit(False).alias("is_default")))
+    every = train.withColumn("_all", F.lit(0))
+    overall = exact_quantiles(every, ["_all"], "_y", [0.5]).select("_all", "n", F.col("q")[0].alias("median_price"))
+    default = (every.groupBy("_all").agg(F.avg("_y").alias("mean_price")).join(overall, "_all")
+               .select(F.lit(None).cast("string").alias(cat), "n", "mean_price", "median_price",
+                       F.lit(True).alias("is_default")))
     out = per.unionByName(default)
     return out.select(cat, "n", "mean_price", "median_price",
                       ((F.col("median_price") + F.col("mean_price")) / 2).alias("code"), "is_default")

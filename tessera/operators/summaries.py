@@ -12,7 +12,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, NumericType
+from pyspark.sql.types import NumericType
+
+from tessera.operators.quantiles import exact_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -46,22 +48,26 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max of each column, in one
-    aggregate. Quartiles are exact (linear interpolation between order statistics)."""
+    """Count, mean, sample std, min, interpolated quartiles and max of each column.
+
+    Moments come from one aggregate; the exact quartiles from ``exact_quantiles`` over the
+    unpivoted (column, value) pairs, so no column's distinct values are held in one buffer.
+    """
     aggs = []
     for i, c in enumerate(cols):
         x = _q(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"p{i}")]
-    stats = df.agg(*aggs)
-    return stats.select(unpivot_rows(list(range(len(cols))), lambda i: F.struct(
+                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    stats = df.agg(*aggs).select(unpivot_rows(list(range(len(cols))), lambda i: F.struct(
         F.lit(cols[i]).alias("column_name"), F.col(f"n{i}").alias("count"),
         F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
-        F.col(f"lo{i}").alias("min"), F.col(f"p{i}")[0].alias("q25"),
-        F.col(f"p{i}")[1].alias("q50"), F.col(f"p{i}")[2].alias("q75"),
-        F.col(f"hi{i}").alias("max"))))
+        F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))))
+    pairs = df.select(unpivot_rows(cols, lambda c: F.struct(
+        F.lit(c).alias("column_name"), _q(c).cast("double").alias("_x"))))
+    quart = exact_quantiles(pairs, ["column_name"], "_x", QUARTILES).select(
+        "column_name", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
+    return stats.join(quart, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -135,8 +141,8 @@ def prefix_mean(df: DataFrame, key: str, col: str, order: str, n: int) -> DataFr
 
 def group_median(df: DataFrame, key: str, col: str, out: str = "median_price") -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
-    return (df.where(_q(col).isNotNull() & _q(key).isNotNull()).groupBy(key)
-            .agg(F.median(col).alias(out)))
+    rows = df.where(_q(key).isNotNull())
+    return exact_quantiles(rows, [key], col, [0.5]).select(key, F.col("q")[0].alias(out))
 
 
 def mean_vs_overall(df: DataFrame, key: str, col: str) -> DataFrame:
@@ -204,12 +210,9 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 def group_quartiles(df: DataFrame, key: str, col: str) -> DataFrame:
     """Exact interpolated quartiles and count per group (nulls skipped)."""
-    return (df.where(_q(col).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile(F.col(col).cast("double"),
-                              F.array(*[F.lit(p) for p in QUARTILES])).alias("_qs"))
-            .select(key, "n", F.col("_qs")[0].alias("q1"), F.col("_qs")[1].alias("median"),
-                    F.col("_qs")[2].alias("q3")))
+    return (exact_quantiles(df, [key], col, QUARTILES)
+            .select(key, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                    F.col("q")[2].alias("q3")))
 
 
 def box_summary(df: DataFrame, key: str, col: str) -> DataFrame:
@@ -241,12 +244,12 @@ def group_density(df: DataFrame, key: str, col: str, adjust: float = 3.0,
     the sums are aggregated partially per task, so no group is gathered in one place.
     """
     values = df.where(_q(col).isNotNull()).select(key, F.col(col).cast("double").alias("_v"))
+    quart = group_quartiles(values, key, "_v").select(key, (F.col("q3") - F.col("q1")).alias("_iqr"))
     stats = (values.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_sd"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75))).alias("_qs"),
         F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-        .where(F.col("_n") >= 2))
-    iqr = F.col("_qs")[1] - F.col("_qs")[0]
+        .where(F.col("_n") >= 2).join(quart, key))
+    iqr = F.col("_iqr")
     lo = F.least(F.col("_sd"), iqr / 1.34)
     lo = F.when(lo == 0, F.col("_sd")).otherwise(lo)
     lo = F.when(lo == 0, F.abs(F.col("_min"))).otherwise(lo)
