@@ -19,6 +19,27 @@ from pyspark.sql import functions as F
 from tessera.session import cut_lineage
 
 
+def ranked_values(df: DataFrame, keys: Sequence[str], value: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Every non-null value with its 0-based rank within its group and the group size ``n``
+    (columns ``*keys, _v, _rank, n``). Ranks come from per-partition counts over balanced,
+    range-partitioned data, so no task sorts more than one partition."""
+    keys = list(keys)
+    spark = df.sparkSession
+    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    ranged = cut_lineage(vals.withColumn("_tie", F.rand(7))
+                         .repartitionByRange(parts, *keys, "_v", "_tie").sortWithinPartitions(*keys, "_v")
+                         .select(*keys, "_v", F.spark_partition_id().alias("_pid")))
+    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_c").over(Window.partitionBy(*keys)).alias("n"))
+    local = Window.partitionBy("_pid", *keys).orderBy("_v")
+    return ranged.join(offsets, [*keys, "_pid"]).select(
+        *keys, "_v", (F.row_number().over(local) - 1 + F.col("_off")).alias("_rank"), "n")
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     partitions: int | None = None) -> DataFrame:
     """One row per group with ``n`` and ``q`` (an array of the quantiles at ``probs``).

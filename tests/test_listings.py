@@ -88,3 +88,26 @@ def test_exact_quantiles_match_numpy(spark):
     assert got["c"][1] == [1.75, 3.0, 5.5]
     whole = exact_quantiles(df, [], "v", [0.5], partitions=5).first()
     assert whole.q[0] == float(np.median([v for _, v in rows if v is not None]))
+
+
+def test_shapiro_wilk_textbook_example(spark):
+    from tessera.operators.stats import shapiro_wilk
+    # the classic 11-value weight sample from the Shapiro-Wilk literature, and a 3-value sample
+    vals = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
+    rows = [("x", float(v)) for v in vals] + [("y", 1.0), ("y", 2.0), ("y", 4.0)] + [("k", 3.0)] * 4
+    out = {r.g: r for r in shapiro_wilk(spark.createDataFrame(rows, "g string, price double"), "g", "price").collect()}
+    assert abs(out["x"].w - 0.78881) < 1e-5 and abs(out["x"].p - 0.006704) < 1e-6
+    assert abs(out["y"].w - 27 / 28) < 1e-9
+    assert "k" not in out  # all values equal: no test
+
+
+def test_anova_and_tukey_on_small_groups(spark):
+    from tessera.operators.stats import one_way_anova, tukey_hsd
+    rows = [("a", v) for v in (1.0, 2.0, 3.0)] + [("b", v) for v in (4.0, 5.0, 6.0)] + [("c", v) for v in (7.0, 8.0, 9.0)]
+    df = spark.createDataFrame(rows, "g string, price double")
+    a = {r.source: r for r in one_way_anova(df, "g", "price").collect()}
+    assert a["between"].df == 2 and a["within"].df == 6
+    assert abs(a["between"].sum_sq - 54.0) < 1e-9 and abs(a["within"].sum_sq - 6.0) < 1e-9
+    assert abs(a["between"].f - 27.0) < 1e-9 and abs(a["between"].p - 0.001) < 5e-5
+    t = {(r.group_a, r.group_b): r for r in tukey_hsd(df, "g", "price").collect()}
+    assert abs(t[("a", "b")].diff - 3.0) < 1e-12 and t[("a", "c")].p_adj < t[("a", "b")].p_adj
