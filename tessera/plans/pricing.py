@@ -44,7 +44,12 @@ def price_train_test_split(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fe.model_frame(split_listings(spark, tables_dir))
+    """The modelling rows, built once per table folder in this process and stored in the
+    shared checkpoint folder (every price-model query starts from them)."""
+    key = (os.path.abspath(tables_dir), "frame")
+    if key not in _TUNED:
+        _TUNED[key] = cut_lineage(fe.model_frame(split_listings(spark, tables_dir)))
+    return _TUNED[key]
 
 
 def price_model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
