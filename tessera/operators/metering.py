@@ -31,6 +31,17 @@ def hour_start(year: Column, month: Column, day: Column, hour: Column) -> Column
     return F.make_timestamp(year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """``ts`` shifted so that field functions (year, hour, ...) in the session time zone read
+    its UTC fields; a no-op when the session time zone is UTC."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts`` (independent of the session time zone)."""
+    return F.from_utc_timestamp(F.date_trunc("hour", utc_wall_clock(ts)), F.current_timezone())
+
+
 def _partition_present() -> Column:
     cond = None
     for name in PARTITION_COLUMNS:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as msg
+from tessera.operators.metering import utc_hour_start
 from tessera.session import cut_lineage, read_table
 
 DIMENSIONS = {"user": ("user_total_bytes", "user_bytes_total"),
@@ -39,7 +40,7 @@ def reconcile_metrics(metrics: DataFrame) -> DataFrame:
         kind = F.when(F.col("type").isin(five, hourly), F.lit(dim)).otherwise(kind)
         side = (F.when(F.col("type") == five, F.lit("five"))
                 .when(F.col("type") == hourly, F.lit("hour")).otherwise(side))
-    tagged = rows.select(F.date_trunc("hour", "timestamp").alias("hour"), kind.alias("dimension"),
+    tagged = rows.select(utc_hour_start(F.col("timestamp")).alias("hour"), kind.alias("dimension"),
                          side.alias("side"), "id", "value", "timestamp").where(F.col("dimension").isNotNull())
     five = (tagged.where(F.col("side") == "five").groupBy("hour", "dimension", "id")
             .agg(F.sum("value").alias("five_minute_total")))

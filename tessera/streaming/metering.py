@@ -23,7 +23,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from tessera.operators.messages import parse_events, quarantine
-from tessera.operators.metering import METRIC_COLUMNS, PARTITION_COLUMNS
+from tessera.operators.metering import METRIC_COLUMNS, PARTITION_COLUMNS, utc_wall_clock
 from tessera.sources.tables import null_safe_key_match, table_exists
 
 MESSAGE_SCHEMA = StructType([
@@ -82,7 +82,8 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str = "device
 
 
 def with_hour_partitions(events: DataFrame) -> DataFrame:
-    t = F.col("event_time")
+    """Add the UTC year, month, day and hour of ``event_time`` (whatever the session zone)."""
+    t = utc_wall_clock(F.col("event_time"))
     return events.select("id", "antenna_id", "bytes", "app", "event_time",
                          F.year(t).alias("year"), F.month(t).alias("month"),
                          F.dayofmonth(t).alias("day"), F.hour(t).alias("hour"))
