@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import ship_package
 
 
 def cost_rollup(items: DataFrame, costs: DataFrame, group: str, item: str, quantity: str,
@@ -152,7 +151,6 @@ def _svd_per_matrix(pdf: pd.DataFrame, matrix: str, row: str, values: str, k: in
 
 def _matrices(df: DataFrame, matrix: str, row: str, mode: str, k: int | None, values: str,
               schema: str) -> DataFrame:
-    ship_package(df.sparkSession)
     rows = dedupe_matrix_rows(df, matrix, row)
     return rows.groupBy(matrix).applyInPandas(
         lambda pdf: _svd_per_matrix(pdf, matrix, row, values, k, mode), schema)

@@ -80,33 +80,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(root, name))
-
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (pandas UDFs run library functions).
-
-    The package is zipped once per Spark context into the shared folder and added with
-    ``addPyFile``, so executors on other machines fetch it from the driver.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(fresh_dir(spark, "pyfiles"), "tessera.zip")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target)
-    _SHIPPED.add(key)
