@@ -98,3 +98,20 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int,
             tails[j] = h[0]
         out, owner = np.concatenate([out, tails]), np.concatenate([owner, short])
     return out, owner
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts in one array and the bounds of each text in it; null is empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    if data is None or not len(bounds):
+        return np.empty(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
+    return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` between consecutive bounds, 0 where they are equal."""
+    total = np.zeros(len(values) + 1, dtype=np.int64)
+    np.cumsum(values, out=total[1:])
+    return total[bounds[1:]] - total[bounds[:-1]]
