@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps
+from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps, whole_groups
 from tessera.session import cut_lineage, read_table
 
 #: Size of the table that tells common shingles from rare ones; any content keeps results right.
@@ -120,34 +120,6 @@ class Forest:
         return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[roots[moved]])], names=["a", "b"])
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], size: str,
-                 most: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables of complete groups, with the start of each group, from batches sorted by ``keys``.
-
-    A table ends when its column ``size`` sums to ``most``, so a partition is never held whole.
-    """
-    held, total = [], 0
-
-    def ready(final: bool) -> tuple[pa.Table, np.ndarray, pa.Table]:
-        table = pa.Table.from_batches(held).combine_chunks()
-        columns = np.stack([np.asarray(table.column(key)) for key in keys])
-        starts = np.concatenate([[0], np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1])
-        end = table.num_rows if final else int(starts[-1])
-        return table.slice(0, end), starts if final else starts[:-1], table.slice(end)
-
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-            total += int(np.asarray(batch.column(size)).sum())
-            if total >= most:
-                table, starts, rest = ready(final=False)
-                if table.num_rows:
-                    yield table, starts
-                held, total = rest.to_batches(), int(np.asarray(rest.column(size)).sum())
-    if held:
-        yield ready(final=True)[:2]
-
-
 def in_part_pairs(rows: DataFrame, parts: str) -> DataFrame:
     """Deal each row to every pair of parts that its own part is in (columns first, second), so
     that a group cut into ``parts`` still brings any two of its rows together."""
