@@ -30,6 +30,8 @@ from tessera.session import cut_lineage, fresh_dir, read_table
 WORD_MARK = "▁"
 #: Steps of expectation maximisation over the training words.
 EM_STEPS = 3
+#: Text that shares one vocabulary; larger chunks send fewer distinct words through the shuffles.
+CHUNK_CHARS = 16_000_000
 #: Distinct words whose lattices are built at once.
 WORDS_PER_STEP = 50_000
 FILTER_BITS = 20
@@ -165,7 +167,7 @@ def number_words(docs: DataFrame, training: Column) -> DataFrame:
     """Texts as word numbers, in chunks that each have a vocabulary with its training counts."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for i, batch in enumerate(steps(batches)):
+        for i, batch in enumerate(steps(batches, CHUNK_CHARS)):
             words, bounds, distinct = encode_words(batch.column("text"), lower=True)
             trained = np.repeat(np.asarray(batch.column("training")), np.diff(bounds))
             counts = np.bincount(words[trained], minlength=len(distinct))

@@ -21,10 +21,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 STEP_CHARS = 8_000_000
 
 
-def text_steps(batch: pa.RecordBatch, column: str = "text",
-               step_chars: int = STEP_CHARS) -> Iterator[pa.RecordBatch]:
+def text_steps(batch: pa.RecordBatch, step_chars: int = STEP_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``step_chars`` bytes of text (one row at least)."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0), dtype=np.int64)
     ends = np.cumsum(sizes)
     start = 0
     while start < batch.num_rows:
@@ -34,11 +33,11 @@ def text_steps(batch: pa.RecordBatch, column: str = "text",
         start = end
 
 
-def steps(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def steps(batches: Iterable[pa.RecordBatch], step_chars: int = STEP_CHARS) -> Iterator[pa.RecordBatch]:
     """``text_steps`` of every non-empty batch."""
     for batch in batches:
         if batch.num_rows:
-            yield from text_steps(batch, column)
+            yield from text_steps(batch, step_chars)
 
 
 def encode_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
