@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.words import encode_words, mix, steps, sums
 from tessera.session import read_table
@@ -27,7 +28,7 @@ TRAINING_DOCUMENTS = 20_000
 EM_STEPS = 8
 UNKNOWN = "und"
 
-SCHEMA = "doc_id long, lang_pred string, score double, languages array<struct<lang:string,share:double>>"
+FOUND = T.StructType.fromDDL("lang_pred string, score double, languages array<struct<lang:string,share:double>>")
 
 
 def word_trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,10 +134,11 @@ def choose_languages(likelihood: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return best
 
 
-def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
-    """Language of each document (doc_id, text) under a model from ``learn_languages``.
+def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
+                       carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Language of each document (text) under a model from ``learn_languages``.
 
-    Returns one row per input row: ``lang_pred`` (the language of the largest share), ``score``
+    Returns one row per input row: the columns in ``carry``, ``lang_pred`` (the language of the largest share), ``score``
     (that share) and all chosen languages with their shares. A text that is null, has no letter,
     or meets a model without languages gives ``und`` with score 0 and no languages.
     """
@@ -157,14 +159,15 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray)
             chosen = [sorted(((languages[k], float(row[k])) for k in np.flatnonzero(row > 1e-3)), key=lambda x: -x[1])
                       for row in shares]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()),
-                 pa.array([languages[k] if found else UNKNOWN for k, found in zip(top, chosen)], pa.string()),
-                 pa.array([found[0][1] if found else 0.0 for found in chosen], pa.float64()),
-                 pa.array([[{"lang": name, "share": share} for name, share in found] for found in chosen],
-                          pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))],
-                names=["doc_id", "lang_pred", "score", "languages"])
-
-    return docs.select("doc_id", "text").mapInArrow(identify, SCHEMA)
+                [batch.column(name) for name in carry]
+                + [pa.array([languages[k] if found else UNKNOWN for k, found in zip(top, chosen)], pa.string()),
+                   pa.array([found[0][1] if found else 0.0 for found in chosen], pa.float64()),
+                   pa.array([[{"lang": name, "share": share} for name, share in found] for found in chosen],
+                            pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))],
+                names=[*carry, *FOUND.names])
+
+    rows = docs.select(*dict.fromkeys([*carry, "text"]))
+    return rows.mapInArrow(identify, T.StructType([rows.schema[name] for name in carry] + FOUND.fields))
 
 
 def held_out(folds: int) -> Column:

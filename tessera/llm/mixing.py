@@ -100,7 +100,7 @@ def curriculum(docs: DataFrame, targets: DataFrame, max_passes: int = 2) -> Data
             .withColumn("positions", F.filter(positions, lambda p: p.isNotNull()))
             .withColumn("position", F.get("positions", F.lit(0)))
             .select("doc_id", "size", "source_size", "target", "taken", "position", "positions")
-            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
+            .sort(F.col("position").asc_nulls_last(), "doc_id"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
