@@ -22,9 +22,11 @@ SHINGLE_WORDS = 5
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with an identified language, which also fills a missing ``lang``."""
     languages, model = language.learn_languages(docs)
-    found = language.identify_languages(docs, languages, model, carry=tuple(docs.columns))
-    return (found.where(F.col("lang_pred") != language.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    found = language.identify_languages(whole, languages, model, carry=("document",))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(
+        *[(F.coalesce("document.lang", "lang_pred") if name == "lang" else F.col("document")[name]).alias(name)
+          for name in docs.columns])
 
 
 def without_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the mix takes, sorted by when training first reaches them."""
     plan = mixing.mix_documents(docs).where("taken > 0").select("doc_id", "taken", "position", "positions")
-    return docs.join(plan, "doc_id").sort("position", "doc_id")
+    return docs.drop("taken", "position", "positions").join(plan, "doc_id").sort("position", "doc_id")
 
 
 STAGES = [

@@ -28,7 +28,9 @@ TRAINING_DOCUMENTS = 20_000
 EM_STEPS = 8
 UNKNOWN = "und"
 
-FOUND = T.StructType.fromDDL("lang_pred string, score double, languages array<struct<lang:string,share:double>>")
+SHARE = T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())])
+FOUND = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                      T.StructField("languages", T.ArrayType(SHARE))])
 
 
 def word_trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
