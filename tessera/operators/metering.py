@@ -31,15 +31,20 @@ def hour_start(year: Column, month: Column, day: Column, hour: Column) -> Column
     return F.make_timestamp(year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """``ts`` shifted so that field functions (year, hour, ...) in the session time zone read
-    its UTC fields; a no-op when the session time zone is UTC."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """UTC hour of the day of ``ts``, whatever the session time zone."""
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")
 
 
 def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding ``ts`` (independent of the session time zone)."""
-    return F.from_utc_timestamp(F.date_trunc("hour", utc_wall_clock(ts)), F.current_timezone())
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
 def _partition_present() -> Column:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from tessera.operators import metering as m
 from tessera.session import fresh_dir, read_table
 from tessera.sources.archive import archive_hour_scan, archive_scan, parse_hour, hour_filter
-from tessera.sources.tables import append_new_rows, overwrite_partitions, read_or_empty, table_exists
+from tessera.sources.tables import append_new_rows, overwrite_partitions, read_or_empty
 
 USER_TABLE_SCHEMA = StructType([
     StructField("id", StringType()), StructField("name", StringType()),
@@ -24,8 +26,10 @@ USER_TABLE_SCHEMA = StructType([
 
 HOUR_KEY = "hour_key"
 
-DONE_HOURS_SCHEMA = StructType([StructField(HOUR_KEY, StringType()),
+DONE_HOURS_SCHEMA = StructType([StructField(HOUR_KEY, StringType()), StructField("archive_rows", LongType()),
                                 StructField("finished_at", TimestampType())])
+METRIC_SCHEMA = f"timestamp timestamp, id string, value long, type string, {HOUR_KEY} string"
+LIMIT_SCHEMA = f"email string, usage long, quota long, timestamp timestamp, {HOUR_KEY} string"
 
 
 def hourly_bytes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +60,8 @@ def hourly_quota_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_hour_key(df: DataFrame) -> DataFrame:
-    return df.withColumn(HOUR_KEY, F.date_format("timestamp", "yyyy-MM-dd'T'HH"))
+    hour = F.lpad(m.utc_hour(F.col("timestamp")).cast("string"), 2, "0")
+    return df.withColumn(HOUR_KEY, F.concat(m.utc_date(F.col("timestamp")).cast("string"), F.lit("T"), hour))
 
 
 def provision_users(spark: SparkSession, subscribers: DataFrame, db_dir: str,
@@ -78,12 +83,23 @@ def subscriber_provisioning(spark: SparkSession, tables_dir: str, db_dir: str |
     return provision_users(spark, read_table(spark, tables_dir, "subscribers"), db_dir)
 
 
-def _write_hour_tables(spark: SparkSession, archive: DataFrame, users: DataFrame, db_dir: str) -> None:
-    metrics = m.hourly_metrics(archive)
+def _replace_hours(rows: DataFrame, hours: list[datetime], path: str) -> None:
+    """Replace the rows of exactly these hours. An hour keeps one row without a timestamp, so that
+    hours which no longer have any result are replaced as well; readers leave that row out."""
+    spark = rows.sparkSession
+    blank = spark.createDataFrame([(_key(h),) for h in hours], f"{HOUR_KEY} string")
+    keyed = _with_hour_key(rows)
+    overwrite_partitions(keyed.unionByName(blank, allowMissingColumns=True), path, [HOUR_KEY])
+
+
+def _key(hour: datetime) -> str:
+    return hour.strftime("%Y-%m-%dT%H")
+
+
+def _write_hour_tables(archive: DataFrame, users: DataFrame, db_dir: str, hours: list[datetime]) -> None:
     violations = m.quota_violations(m.hourly_bytes_by_user(archive), users)
-    overwrite_partitions(_with_hour_key(metrics), os.path.join(db_dir, "bytes_hourly"), [HOUR_KEY])
-    overwrite_partitions(_with_hour_key(violations), os.path.join(db_dir, "user_quota_limit"),
-                         [HOUR_KEY])
+    _replace_hours(m.hourly_metrics(archive), hours, os.path.join(db_dir, "bytes_hourly"))
+    _replace_hours(violations, hours, os.path.join(db_dir, "user_quota_limit"))
 
 
 def _users_table(spark: SparkSession, db_dir: str, table: str = "user_metadata") -> DataFrame:
@@ -92,16 +108,17 @@ def _users_table(spark: SparkSession, db_dir: str, table: str = "user_metadata")
 
 def read_bytes_hourly(spark: SparkSession, db_dir: str, hour: str | datetime | None = None) -> DataFrame:
     """Rows of table ``bytes_hourly``, optionally of one hour only (a partition read)."""
-    df = spark.read.parquet(os.path.join(db_dir, "bytes_hourly"))
+    df = spark.read.schema(METRIC_SCHEMA).parquet(os.path.join(db_dir, "bytes_hourly")).where("timestamp IS NOT NULL")
     if hour is not None:
-        df = df.where(F.col(HOUR_KEY) == parse_hour(hour).strftime("%Y-%m-%dT%H"))
+        df = df.where(F.col(HOUR_KEY) == _key(parse_hour(hour)))
     return df.select(*m.METRIC_COLUMNS)
 
 
 def read_quota_limits(spark: SparkSession, db_dir: str) -> DataFrame:
     """Rows of table ``user_quota_limit``."""
     path = os.path.join(db_dir, "user_quota_limit")
-    return spark.read.parquet(path).select("email", "usage", "quota", "timestamp")
+    return (spark.read.schema(LIMIT_SCHEMA).parquet(path).where("timestamp IS NOT NULL")
+            .select("email", "usage", "quota", "timestamp"))
 
 
 def run_hourly_metering(spark: SparkSession, db_dir: str, archive_root: str,
@@ -110,19 +127,19 @@ def run_hourly_metering(spark: SparkSession, db_dir: str, archive_root: str,
 
     Reads only that hour's archive partition and the user table in ``db_dir``, then
     replaces that hour's rows in tables ``bytes_hourly`` and ``user_quota_limit``
-    (dynamic partition overwrite keyed by the hour), so a rerun never doubles rows and
-    other hours stay untouched. Returns ``bytes_hourly`` for the hour.
+    (dynamic partition overwrite keyed by the hour), so a rerun never doubles rows, results
+    that no longer hold disappear, and other hours stay untouched. An hour without events gives
+    no rows. Returns ``bytes_hourly`` for the hour.
     """
     archive = archive_hour_scan(spark, archive_root, hour)
-    _write_hour_tables(spark, archive, _users_table(spark, db_dir), db_dir)
+    _write_hour_tables(archive, _users_table(spark, db_dir), db_dir, [parse_hour(hour)])
     return read_bytes_hourly(spark, db_dir, hour)
 
 
-def archive_hours(spark: SparkSession, archive_root: str) -> list[datetime]:
-    """UTC hours that hold at least one archive row with all partition columns set."""
-    parts = (archive_scan(spark, archive_root)
-             .select(*m.PARTITION_COLUMNS).dropna().distinct().collect())
-    return sorted(datetime(r.year, r.month, r.day, r.hour) for r in parts)
+def archive_hours(spark: SparkSession, archive_root: str) -> dict[datetime, int]:
+    """UTC hours that hold archive rows with all partition columns set, and how many rows."""
+    parts = archive_scan(spark, archive_root).groupBy(*m.PARTITION_COLUMNS).count().dropna().collect()
+    return {datetime(r["year"], r["month"], r["day"], r["hour"]): r["count"] for r in parts}
 
 
 def run_hourly_backfill(spark: SparkSession, db_dir: str, archive_root: str,
@@ -130,24 +147,22 @@ def run_hourly_backfill(spark: SparkSession, db_dir: str, archive_root: str,
     """Run the hourly job for every archive hour, resumable after a stop.
 
     Hours are processed in batches of ``hours_per_run``: each batch is one Spark job that
-    reads only its hours' partitions and replaces their rows, then records the hours in
-    table ``finished_hours``. A restarted backfill skips recorded hours; a batch that was
-    cut off before it was recorded is simply replaced when rerun.
+    reads only its hours' partitions and replaces their rows, then records the hours with
+    their archive rows in table ``finished_hours``. A restarted backfill skips recorded hours
+    unless late events have reached their archive since; a batch that was cut off before it was
+    recorded is simply replaced when rerun.
     """
     done_path = os.path.join(db_dir, "finished_hours")
-    done = {r[HOUR_KEY] for r in read_or_empty(spark, done_path, DONE_HOURS_SCHEMA)
-            .select(HOUR_KEY).collect()}
-    todo = [h for h in archive_hours(spark, archive_root) if h.strftime("%Y-%m-%dT%H") not in done]
+    done = {(r[HOUR_KEY], r["archive_rows"]) for r in read_or_empty(spark, done_path, DONE_HOURS_SCHEMA)
+            .groupBy(HOUR_KEY).agg(F.max("archive_rows").alias("archive_rows")).collect()}
+    rows = archive_hours(spark, archive_root)
+    todo = [h for h in sorted(rows) if (_key(h), rows[h]) not in done]
     users = _users_table(spark, db_dir)
     for start in range(0, len(todo), hours_per_run):
         batch = todo[start:start + hours_per_run]
-        cond = None
-        for h in batch:
-            c = hour_filter(h)
-            cond = c if cond is None else cond | c
-        archive = archive_scan(spark, archive_root).where(cond)
-        _write_hour_tables(spark, archive, users, db_dir)
-        marks = spark.createDataFrame([(h.strftime("%Y-%m-%dT%H"),) for h in batch], [HOUR_KEY])
+        archive = archive_scan(spark, archive_root).where(reduce(or_, map(hour_filter, batch)))
+        _write_hour_tables(archive, users, db_dir, batch)
+        marks = spark.createDataFrame([(_key(h), rows[h]) for h in batch], [HOUR_KEY, "archive_rows"])
         append_new_rows(spark, marks.withColumn("finished_at", F.current_timestamp()),
-                        done_path, keys=[HOUR_KEY])
+                        done_path, keys=[HOUR_KEY, "archive_rows"])
     return read_bytes_hourly(spark, db_dir)

@@ -29,9 +29,13 @@ def hour_filter(hour: datetime):
             & (F.col("day") == h.day) & (F.col("hour") == h.hour))
 
 
+ARCHIVE_SCHEMA = ("id string, antenna_id string, bytes long, app string, event_time timestamp, "
+                  "year int, month int, day int, hour int")
+
+
 def archive_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The whole archive below ``root``, partition columns included."""
-    return spark.read.parquet(root)
+    """The whole archive below ``root``, partition columns included; it may hold no file yet."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(root)
 
 
 def archive_hour_scan(spark: SparkSession, root: str, hour: str | datetime) -> DataFrame:
@@ -47,7 +51,7 @@ def archive_hour_scan(spark: SparkSession, root: str, hour: str | datetime) -> D
 def write_archive(events: DataFrame, root: str, mode: str = "append") -> None:
     """Write parsed events partitioned by their UTC hour fields.
 
-    No shuffle: each task sorts its own rows by partition and writes one file per hour it
-    holds, so a busy hour is spread over many tasks instead of landing on one.
+    Rows are dealt by hour before the write: a quiet hour gives one file, a busy one is split
+    over several tasks.
     """
-    events.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(root)
+    events.hint("rebalance", *PARTITION_COLUMNS).write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(root)

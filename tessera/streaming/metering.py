@@ -23,7 +23,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
                                StructType, TimestampType)
 
 from tessera.operators.messages import parse_events, quarantine
-from tessera.operators.metering import METRIC_COLUMNS, PARTITION_COLUMNS, utc_wall_clock
+from tessera.operators.metering import METRIC_COLUMNS, PARTITION_COLUMNS, utc_date, utc_hour
 from tessera.sources.tables import null_safe_key_match, table_exists
 
 MESSAGE_SCHEMA = StructType([
@@ -83,10 +83,10 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str = "device
 
 def with_hour_partitions(events: DataFrame) -> DataFrame:
     """Add the UTC year, month, day and hour of ``event_time`` (whatever the session zone)."""
-    t = utc_wall_clock(F.col("event_time"))
+    day = utc_date(F.col("event_time"))
     return events.select("id", "antenna_id", "bytes", "app", "event_time",
-                         F.year(t).alias("year"), F.month(t).alias("month"),
-                         F.dayofmonth(t).alias("day"), F.hour(t).alias("hour"))
+                         F.year(day).alias("year"), F.month(day).alias("month"),
+                         F.dayofmonth(day).alias("day"), utc_hour(F.col("event_time")).alias("hour"))
 
 
 def window_totals(events: DataFrame, key: str, metric_type: str, window: str = WINDOW,
@@ -115,7 +115,7 @@ def append_metric_rows(rows: DataFrame, path: str) -> None:
     whole table.
     """
     spark = rows.sparkSession
-    rows = rows.select(*METRIC_COLUMNS).withColumn(METRIC_DATE, F.to_date("timestamp"))
+    rows = rows.select(*METRIC_COLUMNS).withColumn(METRIC_DATE, utc_date(F.col("timestamp")))
     rows = rows.persist()
     try:
         if table_exists(spark, path):
@@ -134,7 +134,7 @@ def read_metric_table(spark: SparkSession, path: str) -> DataFrame:
 
 def load_metric_table(rows: DataFrame, path: str) -> None:
     """Write existing metric rows (repeats and conflicts kept as they are) into a table."""
-    (rows.select(*METRIC_COLUMNS).withColumn(METRIC_DATE, F.to_date("timestamp"))
+    (rows.select(*METRIC_COLUMNS).withColumn(METRIC_DATE, utc_date(F.col("timestamp")))
      .write.mode("append").partitionBy(METRIC_DATE).parquet(path))
 
 

@@ -11,6 +11,8 @@ from tessera.operators import similarity as sim
 from tessera.plans import algebra as A
 from tessera.plans import pages as P
 
+from tessera.functions.text import visible_text
+
 from oracle import assert_same, duck
 
 
@@ -172,3 +174,12 @@ def test_similarity_equals_all_pairs(spark, small_dir, min_score):
     got = {(r.page_id_a, r.page_id_b): r.score for r in sim.set_similarity(toks, min_score).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+def test_markup_belongs_to_what_began_first(spark):
+    # made-up pages
+    pages = {'<script>if (a) { s = "<!--"; }</script>kept': "kept", '<a title="x > y">t</a>': "t",
+             "<!-- <script> -->seen<!-- no end": "seen", "a < b<br>c": "a < bc", '<p class="open>x</p>': "x",
+             "<style>p{}</style><STYLE a='>'>q</STYLE >z": "z"}
+    rows = spark.createDataFrame([(k,) for k in pages], "html string")
+    assert [r[0] for r in rows.select(visible_text(F.col("html"))).collect()] == list(pages.values())

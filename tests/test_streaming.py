@@ -42,6 +42,19 @@ def test_reasons_on_made_up_messages(spark):
     assert ev[0].event_time == datetime(1970, 1, 1)
 
 
+def test_only_one_whole_object_is_a_message(spark):
+    # made-up message values that hold more, or other bytes, than one object
+    good = b'{"timestamp": 1, "id": "a", "antenna_id": "b", "bytes": 3, "app": "x"}'
+    values = [good + b" tail", good + good, good + b"}", good + b", 5", good[:-2] + b"\xff\"}",
+              good.replace(b": 1,", b": 9223372036854775807,"), good.replace(b": 1,", b": 99999999999999999999999,"), good]
+    rows = [(i, "devices", 0, i, datetime(2026, 10, 1, tzinfo=timezone.utc), None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, sm.MESSAGE_SCHEMA)
+    reasons = {r.msg_id: r.reason for r in M.quarantine(df).collect()}
+    assert reasons == {**{i: "malformed" for i in range(5)}, 5: "wrong_type", 6: "wrong_type"}
+    assert [r.msg_id for r in M.parse_events(df).collect()] == [7]
+    assert M.parse_events(df)._jdf.queryExecution().executedPlan().toString().count("parse_json") <= 1
+
+
 def _message(i, ts, app, nbytes, arrival):
     value = ('{"timestamp": %d, "id": "d%d", "antenna_id": "a", "bytes": %d, "app": "%s"}'
              % (ts, i % 3, nbytes, app)).encode()
