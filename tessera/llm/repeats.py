@@ -29,7 +29,7 @@ TRIGGER_BYTES = 32
 #: Bytes that one step parses; a cut between steps only splits a phrase.
 STEP_BYTES = 1_000_000
 #: Bytes of dictionary entries that one suffix array covers, at least one trigger's.
-DICTIONARY_BYTES = 4_000_000
+DICTIONARY_BYTES = 2_000_000
 #: Buckets by which documents without any repeat are told apart before texts are moved.
 DOCUMENT_BUCKETS = 1 << 20
 
@@ -182,9 +182,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Per document with repeats: ``spans``, possibly overlapping byte ranges (begin, end) covered
     by strings of ``length`` bytes that also start elsewhere."""
     occurrences = parse(docs, length)
-    shared = (occurrences.groupBy("trigger")
-              .agg(F.count("*").alias("n"), F.min("phrase").alias("least"), F.max("phrase").alias("most"))
-              .where("n > 1").select("trigger", (F.col("least") == F.col("most")).alias("alike")))
+    shared = cut_lineage(occurrences.groupBy("trigger")  # stored, so that the join can split a frequent trigger
+                         .agg(F.count("*").alias("n"), F.min("phrase").alias("least"), F.max("phrase").alias("most"))
+                         .where("n > 1").select("trigger", (F.col("least") == F.col("most")).alias("alike")))
     repeated = cut_lineage(occurrences.join(shared, "trigger"))
     entries = cut_lineage(repeated.where("NOT alike").groupBy("trigger", "phrase").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "begin", "n_starts")).alias("one"))
