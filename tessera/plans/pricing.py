@@ -7,6 +7,7 @@ All statistics and models are fitted on training rows only.
 from __future__ import annotations
 
 import os
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import features as fe
 from tessera.operators import models as mo
+from tessera.operators import trees as tr
 from tessera.plans.listings import listings
 from tessera.session import cut_lineage, fresh_dir
 
@@ -24,32 +26,30 @@ BOOSTING_ROUNDS = [100, 125, 250, 500, 1000, 1500, 2000]
 BOOSTING_RATES = [0.1, 0.05, 0.01, 0.005]
 SVR_CS = [10 ** (-2 + 4 * i / 9) for i in range(10)]
 SVR_GAMMAS = [10 ** (-5 + 6 * j / 7) for j in range(8)]
-UNLIMITED_DEPTH = 30  # the deepest tree Spark grows
-
-# Grid-search results already computed in this process, keyed by (tables folder, model).
-_TUNED: dict = {}
+FOREST_TREES = 200
 
 
 def split_listings(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     return fe.train_test_split(listings(spark, tables_dir), seed=seed)
 
 
+def write_split(rows: DataFrame, out: str) -> None:
+    """Write the listings of each side as tables ``train`` and ``test``."""
+    for side in ("train", "test"):
+        rows.where(F.col("split") == side).write.mode("overwrite").parquet(os.path.join(out, side))
+
+
 def price_train_test_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            seed: int = 0) -> DataFrame:
-    """Seeded split; writes the full listing rows of each side as tables ``train``/``test``."""
+    """Seeded split, written as tables ``train`` and ``test`` below ``out_dir``."""
     out = out_dir or fresh_dir(spark, "split")
-    rows = split_listings(spark, tables_dir, seed)
-    rows.write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).select("listing_id", "split")
+    write_split(split_listings(spark, tables_dir, seed), out)
+    return spark.read.parquet(*[os.path.join(out, side) for side in ("train", "test")]).select("listing_id", "split")
 
 
 def model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The modelling rows, built once per table folder in this process and stored in the
-    shared checkpoint folder (every price-model query starts from them)."""
-    key = (os.path.abspath(tables_dir), "frame")
-    if key not in _TUNED:
-        _TUNED[key] = cut_lineage(fe.model_frame(split_listings(spark, tables_dir)))
-    return _TUNED[key]
+    """The cleaned modelling rows of both sides."""
+    return fe.model_frame(split_listings(spark, tables_dir))
 
 
 def price_model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,9 +77,11 @@ def price_log_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows the models can use: every feature present (a null feature, such as a
-    missing guest count, cannot be scored by any of the models)."""
-    vecs = price_feature_vectors(spark, tables_dir)
+    """Feature rows that models can learn from, stored once: every feature is present."""
+    return complete(cut_lineage(price_feature_vectors(spark, tables_dir)))
+
+
+def complete(vecs: DataFrame) -> DataFrame:
     return vecs.where(F.forall("raw_features", lambda v: v.isNotNull()))
 
 
@@ -132,85 +134,98 @@ def linear_prediction(df: DataFrame, b: float, w, features: str = "features") ->
     return df.withColumn("prediction", expr)
 
 
-def _train_test_r2(model, data: DataFrame) -> tuple[float | None, float | None]:
-    pred = model.transform(data)
+def _train_test_r2(model: tr.TreeModel, data: DataFrame) -> tuple[float | None, float | None]:
+    pred = tr.with_prediction(data, model)
     scores = {r["split"]: r["r2"] for r in mo.regression_scores(pred, by=["split"]).collect()}
     return scores.get("train"), scores.get("test")
 
 
-def _search_table(spark, depths, metrics, best_depth, train_r2, test_r2, extra=None):
-    rows = [(int(d), float(m), d == best_depth, train_r2 if d == best_depth else None,
-             test_r2 if d == best_depth else None) for d, m in zip(depths, metrics)]
-    rows += extra or []
-    return spark.createDataFrame(rows, "max_depth int, mean_cv_r2 double, best boolean, train_r2 double, test_r2 double")
+def tune_depth(train: DataFrame, grow, depths, folds: int) -> tuple[tr.Sample, dict[int, float], int]:
+    """Training sample, mean held-out R² per depth and the best depth, from one deep model per fold."""
+    sample = tr.training_sample(train, folds)
 
+    def score(sample, fit, held, _):
+        return tr.depth_scores(sample, grow(sample, fit, max(depths)), held, depths)
 
-def _tree_like_search(spark, tables_dir, make, depths, folds, unlimited: bool):
-    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features", folds).persist()
-    try:
-        train = vecs.where(F.col("split") == "train")
-        metrics = mo.depth_search(train, make, depths, folds)
-        best = min(zip(depths, metrics), key=lambda t: (-t[1], t[0]))[0]
-        model = make(best).fit(train)
-        tr, te = _train_test_r2(model, vecs)
-        extra = None
-        if unlimited:
-            full = make(UNLIMITED_DEPTH).fit(train)
-            utr, ute = _train_test_r2(full, vecs)
-            extra = [(None, None, False, utr, ute)]
-        return _search_table(spark, depths, metrics, best, tr, te, extra), model
-    finally:
-        vecs.unpersist()
+    means = tr.cross_validate(train.sparkSession, sample, folds, [0], score)[0]
+    scores = dict(zip(depths, means.tolist()))
+    return sample, scores, min(depths, key=lambda d: (-scores[d], d))
 
 
-def decision_tree_depth_search(spark: SparkSession, tables_dir: str, depths=None, folds: int = 10) -> DataFrame:
-    table, _ = _tree_like_search(spark, tables_dir, mo.tree_regressor, depths or TREE_DEPTHS, folds, True)
-    if depths is None and folds == 10:
-        _TUNED[(os.path.abspath(tables_dir), "tree")] = table.where(F.col("best")).first()["max_depth"]
-    return table
+def tuned_tree(train: DataFrame, depths=TREE_DEPTHS, folds: int = 10) -> tuple[dict, int, tr.TreeModel, tr.TreeModel]:
+    """Depth scores, best depth, the tree refitted at that depth, and one without a depth limit."""
+    sample, scores, best = tune_depth(train, tr.grow_one, depths, folds)
+    rows = np.arange(len(sample.label))
+    tuned, full = tr.fit_models(train.sparkSession, sample, [partial(tr.grow_one, rows=rows, depth=d) for d in (best, None)])
+    return scores, best, tuned, full
 
 
-def random_forest_depth_search(spark: SparkSession, tables_dir: str, depths=None, folds: int = 10,
-                               trees: int = 200) -> DataFrame:
-    def make(depth):
-        return mo.forest_regressor(depth, trees)
+def tuned_forest(train: DataFrame, depths=TREE_DEPTHS, folds: int = 10,
+                 trees: int = FOREST_TREES) -> tuple[dict, int, tr.TreeModel]:
+    """Depth scores, best depth and the forest refitted at that depth."""
+    sample, scores, best = tune_depth(
+        train, lambda sample, fit, depth: tr.grow_forest(sample, fit, trees, depth), depths, folds)
+    return scores, best, tr.fit_forest(train.sparkSession, sample, trees, best)
 
-    table, _ = _tree_like_search(spark, tables_dir, make, depths or TREE_DEPTHS, folds, False)
-    if depths is None and folds == 10 and trees == 200:
-        _TUNED[(os.path.abspath(tables_dir), "forest")] = table.where(F.col("best")).first()["max_depth"]
-    return table
 
+def tuned_boosting(train: DataFrame, rounds=BOOSTING_ROUNDS, rates=BOOSTING_RATES,
+                   folds: int = 5) -> tuple[dict, tuple[int, float], tr.TreeModel]:
+    """Scores per (rounds, rate), the best setting and the model refitted at it."""
+    sample = tr.training_sample(train, folds)
 
-def _boosting(spark, tables_dir, rounds, rates, folds):
-    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features", folds).persist()
-    train = vecs.where(F.col("split") == "train")
-    scores = mo.boosting_staged_cv(train, rounds, rates, folds)
+    def score(sample, fit, held, rate):
+        return tr.round_scores(sample, tr.boost(sample, fit, max(rounds), rate), held, rounds)
+
+    means = tr.cross_validate(train.sparkSession, sample, folds, rates, score)
+    scores = {(r, rate): float(means[i][j]) for i, rate in enumerate(rates) for j, r in enumerate(rounds)}
     best = min(scores, key=lambda k: (-scores[k], k[0], -k[1]))
-    model = mo.boosting_regressor(best[0], best[1]).fit(train)
-    return vecs, scores, best, model
+    model, = tr.fit_models(train.sparkSession, sample, [
+        partial(tr.boost, rows=np.arange(len(sample.label)), rounds=best[0], rate=best[1])])
+    return scores, best, model
+
 
+SEARCH_SCHEMA = "max_depth int, mean_cv_r2 double, best boolean, train_r2 double, test_r2 double"
 
-def gradient_boosting_grid(spark: SparkSession, tables_dir: str, rounds=None, rates=None,
+
+def _search_rows(scores: dict[int, float], best: int, r2: tuple[float | None, float | None]) -> list[tuple]:
+    return [(int(d), v, d == best, *(r2 if d == best else (None, None))) for d, v in scores.items()]
+
+
+def decision_tree_depth_search(spark: SparkSession, tables_dir: str, depths=TREE_DEPTHS, folds: int = 10) -> DataFrame:
+    """Held-out R² of a regression tree per depth, and the scores of one without a limit."""
+    vecs = model_rows(spark, tables_dir)
+    scores, best, tuned, full = tuned_tree(vecs.where("split = 'train'"), depths, folds)
+    rows = _search_rows(scores, best, _train_test_r2(tuned, vecs))
+    return spark.createDataFrame([*rows, (None, None, False, *_train_test_r2(full, vecs))], SEARCH_SCHEMA)
+
+
+def random_forest_depth_search(spark: SparkSession, tables_dir: str, depths=TREE_DEPTHS, folds: int = 10,
+                               trees: int = FOREST_TREES) -> DataFrame:
+    """Held-out R² of a random forest per depth."""
+    vecs = model_rows(spark, tables_dir)
+    scores, best, model = tuned_forest(vecs.where("split = 'train'"), depths, folds, trees)
+    return spark.createDataFrame(_search_rows(scores, best, _train_test_r2(model, vecs)), SEARCH_SCHEMA)
+
+
+def gradient_boosting_grid(spark: SparkSession, tables_dir: str, rounds=BOOSTING_ROUNDS, rates=BOOSTING_RATES,
                            folds: int = 5) -> DataFrame:
-    vecs, scores, best, model = _boosting(spark, tables_dir, rounds or BOOSTING_ROUNDS,
-                                          rates or BOOSTING_RATES, folds)
-    tr, te = _train_test_r2(model, vecs)
-    vecs.unpersist()
-    if rounds is None and rates is None and folds == 5:
-        _TUNED[(os.path.abspath(tables_dir), "boosting")] = best
-    rows = [(int(r), float(a), v, (r, a) == best, tr if (r, a) == best else None,
-             te if (r, a) == best else None) for (r, a), v in sorted(scores.items())]
+    """Held-out R² of boosted depth-3 trees per number of rounds and learning rate."""
+    vecs = model_rows(spark, tables_dir)
+    scores, best, model = tuned_boosting(vecs.where("split = 'train'"), rounds, rates, folds)
+    r2 = _train_test_r2(model, vecs)
+    rows = [(int(r), float(rate), v, (r, rate) == best, *(r2 if (r, rate) == best else (None, None)))
+            for (r, rate), v in sorted(scores.items())]
     return spark.createDataFrame(rows, "rounds int, learning_rate double, mean_cv_r2 double, best boolean, "
                                        "train_r2 double, test_r2 double")
 
 
+IMPORTANCE_SCHEMA = "feature string, importance double, rank int"
+
+
 def boosting_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importances of the boosting model refitted on all training rows at the tuned setting."""
-    rounds, rate = _best_boosting(spark, tables_dir)
-    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features")
-    model = mo.boosting_regressor(rounds, rate).fit(vecs.where(F.col("split") == "train"))
-    return spark.createDataFrame(mo.relative_importances(model, fe.MODEL_FEATURES),
-                                 "feature string, importance double, rank int")
+    _, _, model = tuned_boosting(model_rows(spark, tables_dir).where("split = 'train'"))
+    return spark.createDataFrame(model.importances(fe.MODEL_FEATURES), IMPORTANCE_SCHEMA)
 
 
 KERNEL_GAMMA = 5.0
@@ -239,68 +254,40 @@ def kernel_ridge_price_model(spark: SparkSession, tables_dir: str, gamma: float
 # --- the whole job ---------------------------------------------------------------------
 
 
-def _tuned(key, compute):
-    """Reuse a grid search already run on the same tables in this process (the searches are
-    the expensive part; refits on the chosen settings are cheap)."""
-    if key not in _TUNED:
-        _TUNED[key] = compute()
-    return _TUNED[key]
-
-
-def _best_depth(spark, tables_dir, which: str) -> int:
-    def compute():
-        table = (decision_tree_depth_search if which == "tree" else random_forest_depth_search)(spark, tables_dir)
-        return table.where(F.col("best")).first()["max_depth"]
-    return _tuned((os.path.abspath(tables_dir), which), compute)
-
-
-def _best_boosting(spark, tables_dir) -> tuple[int, float]:
-    def compute():
-        r = gradient_boosting_grid(spark, tables_dir).where(F.col("best")).first()
-        return r["rounds"], r["learning_rate"]
-    return _tuned((os.path.abspath(tables_dir), "boosting"), compute)
-
-
-def fitted_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
-    """Fit every model on the training rows; returns the feature rows and, per model, a
-    function that adds ``prediction`` to a frame of them."""
-    vecs = mo.with_vectors(model_rows(spark, tables_dir), "raw_features").persist()
-    train = vecs.where(F.col("split") == "train")
-    predictors = {}
-    b, w, _, _ = lasso_model(spark, vecs, LASSO_ALPHAS)
-    predictors["lasso"] = lambda df, b=b, w=w: linear_prediction(df, b, w)
-    log_vecs = vecs.withColumn("label", F.when(F.col("label") > 0, F.log("label")))
-    lb, lw, _, _ = lasso_model(spark, log_vecs, LASSO_LOG_ALPHAS)
-    predictors["lasso_log"] = lambda df, b=lb, w=lw: linear_prediction(
-        df.withColumn("label", F.when(F.col("label") > 0, F.log("label"))), b, w).where(F.col("label").isNotNull())
-    unpruned = mo.tree_regressor(UNLIMITED_DEPTH).fit(train)
-    predictors["tree_unpruned"] = unpruned.transform
-    tuned_tree = mo.tree_regressor(_best_depth(spark, tables_dir, "tree")).fit(train)
-    predictors["tree_tuned"] = tuned_tree.transform
-    forest = mo.forest_regressor(_best_depth(spark, tables_dir, "forest")).fit(train)
-    predictors["random_forest"] = forest.transform
-    rounds, rate = _best_boosting(spark, tables_dir)
-    boosted = mo.boosting_regressor(rounds, rate).fit(train)
-    predictors["gradient_boosting"] = boosted.transform
+def fitted_models(vecs: DataFrame) -> tuple[dict, tr.TreeModel]:
+    """Tune and fit every model on the training rows of ``vecs``.
+
+    Returns per model a function that adds ``prediction`` to feature rows (null where a feature is
+    missing), and the boosted model.
+    """
+    known = complete(vecs)
+    train = known.where("split = 'train'")
+    spark = vecs.sparkSession
+    b, w, _, _ = lasso_model(spark, known, LASSO_ALPHAS)
+    log_label = F.when(F.col("label") > 0, F.log("label"))
+    lb, lw, _, _ = lasso_model(spark, known.withColumn("label", log_label), LASSO_LOG_ALPHAS)
+    _, _, tree, full = tuned_tree(train)
+    _, _, forest = tuned_forest(train)
+    _, _, boosted = tuned_boosting(train)
     centres = mo.nystrom_centres(train, "raw_features", KERNEL_CENTRES)
     coef = mo.kernel_ridge_fit(train, "raw_features", KERNEL_GAMMA, KERNEL_ALPHA, centres)
-    predictors["kernel_ridge"] = lambda df: mo.kernel_predict(df, "raw_features", centres, coef, KERNEL_GAMMA)
-    svr_pred = _best_svr(spark, tables_dir)
-    predictors["rbf_svr"] = lambda df: df.join(
-        svr_pred.select("listing_id", "split", F.col("prediction")).dropDuplicates(["listing_id", "split"]),
-        ["listing_id", "split"])
-    return vecs, {"models": predictors, "boosted": boosted}
+    _, _, _, by_svr = _svr(known, SVR_GAMMAS, SVR_CS, 5, SVR_FEATURES, SVR_ROUNDS)
+    by_svr = cut_lineage(by_svr.select("listing_id", "split", "prediction").dropDuplicates(["listing_id", "split"]))
 
+    def where_complete(predict):
+        return lambda df: predict(complete(df)).unionByName(
+            df.where(~F.forall("raw_features", lambda v: v.isNotNull())), allowMissingColumns=True)
 
-def _best_svr(spark, tables_dir) -> DataFrame:
-    """Predictions of the SVR refitted at its tuned setting, for every modelling row."""
-    def compute():
-        _, _, best, pred = _svr(spark, tables_dir, SVR_GAMMAS, SVR_CS, 5, SVR_FEATURES, SVR_ROUNDS)
-        return best, cut_lineage(pred.select("listing_id", "split", "prediction"))
-    key = (os.path.abspath(tables_dir), "svr")
-    if key not in _TUNED:
-        _TUNED[key] = compute()
-    return _TUNED[key][1]
+    return {
+        "lasso": where_complete(lambda df: linear_prediction(df, b, w)),
+        "lasso_log": where_complete(lambda df: linear_prediction(df.withColumn("label", log_label), lb, lw)),
+        "tree_unpruned": lambda df: tr.with_prediction(df, full),
+        "tree_tuned": lambda df: tr.with_prediction(df, tree),
+        "random_forest": lambda df: tr.with_prediction(df, forest),
+        "gradient_boosting": lambda df: tr.with_prediction(df, boosted),
+        "kernel_ridge": where_complete(lambda df: mo.kernel_predict(df, "raw_features", centres, coef, KERNEL_GAMMA)),
+        "rbf_svr": lambda df: df.join(by_svr, ["listing_id", "split"], "left"),
+    }, boosted
 
 
 PREDICTION_MODELS = ["lasso", "tree_tuned", "random_forest", "gradient_boosting", "rbf_svr", "kernel_ridge"]
@@ -308,41 +295,36 @@ CHOSEN = ["tree_tuned", "gradient_boosting", "rbf_svr"]
 
 
 def price_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted price of every test row from each fitted model."""
-    vecs, fitted = fitted_models(spark, tables_dir)
-    test = vecs.where(F.col("split") == "test")
-    out = None
-    for name in PREDICTION_MODELS:
-        p = fitted["models"][name](test).select("listing_id", F.lit(name).alias("model"),
-                                                F.col("label").alias("price"), "prediction")
-        out = p if out is None else out.unionByName(p)
-    return out
+    """Predicted price of every test row from each fitted model; null where a feature is missing."""
+    vecs = cut_lineage(price_feature_vectors(spark, tables_dir))
+    models, _ = fitted_models(vecs)
+    test = vecs.where("split = 'test'")
+    return reduce(DataFrame.unionByName, [
+        models[name](test).select("listing_id", F.lit(name).alias("model"), F.col("label").alias("price"), "prediction")
+        for name in PREDICTION_MODELS])
 
 
 def price_model_training_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split, prepare, tune and fit every model, score them on train and test, and write the
     split tables, the leaderboard and the boosting importances below ``out_dir``."""
     out = out_dir or fresh_dir(spark, "price_models")
-    split_listings(spark, tables_dir).write.mode("overwrite").partitionBy("split").parquet(
-        os.path.join(out, "listings_split"))
-    vecs, fitted = fitted_models(spark, tables_dir)
+    write_split(split_listings(spark, tables_dir), out)
+    vecs = cut_lineage(price_feature_vectors(spark, tables_dir))
+    models, boosted = fitted_models(vecs)
     rows = []
-    for name, predict in fitted["models"].items():
+    for name, predict in models.items():
         scores = {r["split"]: r for r in mo.regression_scores(predict(vecs), by=["split"]).collect()}
-        tr, te = scores.get("train"), scores.get("test")
-        rows.append((name, tr and tr["r2"], te and te["r2"], tr and tr["mse"], te and te["mse"],
-                     tr and tr["rmse"], te and te["rmse"]))
+        sides = [scores.get(side) or {} for side in ("train", "test")]
+        rows.append((name, *[side["r2"] if side else None for side in sides], *[side["mse"] if side else None for side in sides],
+                     *[side["rmse"] if side else None for side in sides]))
     chosen = [r for r in rows if r[0] in CHOSEN]
-    mean_train = float(np.mean([r[1] for r in chosen])) if len(chosen) == len(CHOSEN) else None
-    mean_test = float(np.mean([r[2] for r in chosen])) if len(chosen) == len(CHOSEN) else None
-    rows.append(("mean_of_chosen", mean_train, mean_test, None, None, None, None))
+    means = [float(np.mean([r[i] for r in chosen])) if all(r[i] is not None for r in chosen) else None for i in (1, 2)]
+    rows.append(("mean_of_chosen", *means, None, None, None, None))
     board = spark.createDataFrame(rows, "model string, train_r2 double, test_r2 double, train_mse double, "
                                         "test_mse double, train_rmse double, test_rmse double")
     board.write.mode("overwrite").parquet(os.path.join(out, "leaderboard"))
-    spark.createDataFrame(mo.relative_importances(fitted["boosted"], fe.MODEL_FEATURES),
-                          "feature string, importance double, rank int").write.mode("overwrite").parquet(
+    spark.createDataFrame(boosted.importances(fe.MODEL_FEATURES), IMPORTANCE_SCHEMA).write.mode("overwrite").parquet(
         os.path.join(out, "boosting_importance"))
-    vecs.unpersist()
     return spark.read.parquet(os.path.join(out, "leaderboard"))
 
 
@@ -397,9 +379,9 @@ SVR_FEATURES = 100
 SVR_ROUNDS = 15
 
 
-def _svr(spark, tables_dir, gammas, cs, folds, width, rounds):
+def _svr(vecs, gammas, cs, folds, width, rounds):
     from tessera.operators import svr
-    vecs = model_rows(spark, tables_dir).withColumn("_fold", fe.fold_of(F.col("listing_id"), folds))
+    vecs = vecs.withColumn("_fold", fe.fold_of(F.col("listing_id"), folds))
     train = vecs.where(F.col("split") == "train")
     grid = svr.SvrGrid(gammas, cs, folds, width=width)
     weights, medians, maps = svr.train_svr_grid(train, grid, rounds=rounds)
@@ -416,10 +398,8 @@ def rbf_svr_grid(spark: SparkSession, tables_dir: str, gammas=None, cs=None, fol
     """Cross-validated (C, γ) grid of ε-insensitive RBF regression on scaled features, with
     the kernel approximated by ``width`` random Fourier features."""
     gammas, cs = gammas or SVR_GAMMAS, cs or SVR_CS
-    grid, scores, best, pred = _svr(spark, tables_dir, gammas, cs, folds, width, rounds)
+    grid, scores, best, pred = _svr(model_rows(spark, tables_dir), gammas, cs, folds, width, rounds)
     split_scores = {r["split"]: r["r2"] for r in mo.regression_scores(pred, by=["split"]).collect()}
-    if gammas is SVR_GAMMAS and cs is SVR_CS and folds == 5:
-        _TUNED[(os.path.abspath(tables_dir), "svr")] = (best, cut_lineage(pred.select("listing_id", "split", "prediction")))
     rows = []
     for (g, c), v in sorted(scores.items()):
         is_best = (g, c) == best

@@ -8,8 +8,12 @@ executor can read what another wrote and lost executors do not lose the data.
 from __future__ import annotations
 
 import os
+import pickle
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -80,3 +84,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(root, name))
+
+
+def shared_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send ``value`` to every executor once; tasks call the result to get it.
+
+    Objects of this package's classes go along with their class, so workers need not import it.
+    The caller answers for the size of the value.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
