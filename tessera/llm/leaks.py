@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps
-from tessera.session import read_table
+from tessera.session import read_table, shared_value
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -92,10 +92,10 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
     found = []
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        index = spark.sparkContext.broadcast(ItemIndex(part.toArrow(), min_containment))
+        index = shared_value(spark, ItemIndex(part.toArrow(), min_containment))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            known = index.value
+            known = index()
             for batch in steps(batches):
                 texts, at, shared = known.find(*text_shingles(batch.column("text")))
                 yield pa.RecordBatch.from_arrays(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.language import held_out
 from tessera.llm.words import encode_words, mix, steps, sums
-from tessera.session import cut_lineage, fresh_dir, read_table
+from tessera.session import cut_lineage, fresh_dir, read_table, shared_value
 
 #: Mark that begins every word in the piece vocabulary.
 WORD_MARK = "▁"
@@ -186,14 +186,15 @@ def fit_pieces(words: DataFrame, pieces: Pieces, em_steps: int = EM_STEPS) -> Pi
     resemble rare ones; only sums per piece reach the driver."""
     total = words.count()
     for _ in range(em_steps if total else 0):
-        known = words.sparkSession.sparkContext.broadcast(pieces)
+        known = shared_value(words.sparkSession, pieces)
 
         def expect(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            uses = np.zeros(len(known.value.weights))
+            pieces = known()
+            uses = np.zeros(len(pieces.weights))
             for batch in batches:
                 for start in range(0, batch.num_rows, WORDS_PER_STEP):
                     part = batch.column("word").slice(start, WORDS_PER_STEP)
-                    uses += Lattice(part, known.value).expected(np.ones(len(part)), len(uses))
+                    uses += Lattice(part, pieces).expected(np.ones(len(part)), len(uses))
             used = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["piece", "uses"])
 
@@ -223,14 +224,15 @@ def score_documents(docs: DataFrame, training: Column, piece_model: str) -> Data
     seen = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = seen[0] + texts, seen[1] + (texts > 0)
     total_weight = max(tokens + kinds, 1)
-    pieces = spark.sparkContext.broadcast(fit_pieces(words.where("n > 0"), read_pieces(piece_model)))
+    fitted = shared_value(spark, fit_pieces(words.where("n > 0"), read_pieces(piece_model)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = fitted()
         for batch in batches:
             for start in range(0, batch.num_rows, WORDS_PER_STEP):
                 part = batch.slice(start, WORDS_PER_STEP)
                 n = np.asarray(part.column("n"), dtype=float)
-                lattice = Lattice(part.column("word"), pieces.value).marginals()
+                lattice = Lattice(part.column("word"), pieces).marginals()
                 with np.errstate(divide="ignore"):
                     whole = np.log(n / total_weight)
                 log10p = np.logaddexp(whole, np.log(max(kinds, 1) / total_weight) + lattice) / np.log(10)
