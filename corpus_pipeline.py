@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language, leaks, mixing, passages, similar
-from tessera.session import fresh_dir, read_table
+from tessera.llm import language, leaks, mixing, passages, selection, similar
+from tessera.session import cut_lineage, fresh_dir, read_table
 
 #: Near copies share this percentage of their shingles of so many words.
 SIMILAR_PERCENT = 80
@@ -32,7 +32,7 @@ def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def without_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
     groups = similar.similar_groups(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return selection.without(docs, cut_lineage(groups.where("doc_id != component_id").select("doc_id")))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

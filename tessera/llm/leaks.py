@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.selection import without
 from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps
-from tessera.session import read_table, shared_value
+from tessera.session import cut_lineage, read_table, shared_value
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -113,7 +114,7 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no test item, all columns kept."""
-    return docs.join(contained_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, cut_lineage(contained_items(docs, items).select("doc_id").distinct()))
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.selection import marked
 from tessera.llm.words import mix, steps, text_bytes, whole_groups
 from tessera.session import cut_lineage, read_table
 
@@ -30,8 +31,6 @@ TRIGGER_BYTES = 32
 STEP_BYTES = 1_000_000
 #: Bytes of dictionary entries that one suffix array covers, at least one trigger's.
 DICTIONARY_BYTES = 2_000_000
-#: Buckets by which documents without any repeat are told apart before texts are moved.
-DOCUMENT_BUCKETS = 1 << 20
 
 BASE = np.uint64(0x5851F42D4C957F2D)
 INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
@@ -168,16 +167,6 @@ def write_out(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
             .select("text", "entries").mapInArrow(read, "trigger long, phrase long, n long, size long, bytes binary"))
 
 
-def marked(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose hash bucket holds (``left_semi``) or lacks (``left_anti``) one of ``ids``. The
-    buckets are a fixed number, so they can go to every task; texts that no join needs stay put."""
-    def bucket(column):
-        return F.pmod(F.xxhash64(column), F.lit(DOCUMENT_BUCKETS))
-
-    buckets = ids.select(bucket("doc_id").alias("bucket")).distinct()
-    return docs.withColumn("bucket", bucket("doc_id")).join(F.broadcast(buckets), "bucket", how).drop("bucket")
-
-
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Per document with repeats: ``spans``, possibly overlapping byte ranges (begin, end) covered
     by strings of ``length`` bytes that also start elsewhere."""

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
+from tessera.llm.selection import marked
 from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps, whole_groups
 from tessera.session import cut_lineage, read_table
 
@@ -208,7 +209,8 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
 
     parts = (families.groupBy("family").agg(F.sum("n_shingles").alias("total"))
              .select("family", F.ceil(F.col("total") / SHINGLES_PER_PART).alias("parts")))
-    sets = (docs.select("doc_id", "text").join(families.select(F.col("set").alias("doc_id"), "family"), "doc_id")
+    members = families.select(F.col("set").alias("doc_id"), "family")
+    sets = (marked(docs.select("doc_id", "text"), members, "left_semi").join(members, "doc_id")
             .select("family", "doc_id", "text")
             .mapInArrow(rebuild, "family long, set long, n long, shingles array<long>"))
     keys = ["family", "first", "second"]
