@@ -7,7 +7,7 @@ on the number of columns (d × d); only those small results are solved locally.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -187,3 +187,51 @@ def squared_error(a: DataFrame, b: DataFrame, key: Sequence[str], values: str) -
     j = a.select(*key, F.col(values).alias("_a")).join(b.select(*key, F.col(values).alias("_b")), list(key))
     diff = F.aggregate(F.zip_with("_a", "_b", lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, v: s + v)
     return j.agg(F.sum(diff).alias("sse"))
+
+
+# --- one tall matrix ---------------------------------------------------------------
+
+def tall_matrix_svd(df: DataFrame, values: str) -> tuple[int, np.ndarray, np.ndarray]:
+    """Rows, singular values (descending) and right singular vectors (columns) of the matrix with one
+    array ``values`` per row, neither centred nor scaled.
+
+    Tasks sum XᵀX over their rows, so only one small square matrix per task leaves them. The entry
+    largest in absolute value in each vector is positive. Rows of different lengths are an error.
+    """
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrix = np.vstack(batch["x"].tolist())
+            yield pd.DataFrame({"n": [len(matrix)], "cell": [(matrix.T @ matrix).ravel()]})
+
+    lengths = df.agg(F.min(F.size(values)).alias("least"), F.max(F.size(values)).alias("most")).first()
+    if lengths["least"] != lengths["most"]:
+        raise ValueError(f"rows of {lengths['least']} to {lengths['most']} values do not make a matrix")
+    n = lengths["least"] or 0
+    parts = df.select(F.col(values).alias("x")).mapInPandas(moments, "n long, cell array<double>")
+    total = (parts.select("n", F.posexplode("cell").alias("place", "cell")).groupBy("place")
+             .agg(F.sum("cell").alias("cell"), F.sum("n").alias("n")).orderBy("place").toPandas())
+    rows = int(total["n"].iloc[0]) if len(total) else 0
+    squares, vectors = np.linalg.eigh(total["cell"].to_numpy().reshape(n, n))
+    singular, vectors = np.sqrt(np.maximum(squares[::-1], 0)), vectors[:, ::-1]
+    largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=0)[None], axis=0)
+    keep = min(rows, n)
+    return rows, singular[:keep], (vectors * np.where(largest < 0, -1, 1))[:, :keep]
+
+
+def tall_matrix_compression(df: DataFrame, key: str, values: str, singular: np.ndarray,
+                            vectors: np.ndarray) -> DataFrame:
+    """Each row's factor (its row of U), its rank-k reconstruction and squared error, where k is the
+    number of singular values given."""
+    scale = np.divide(1, singular, out=np.zeros_like(singular), where=singular > singular.max(initial=0) * 1e-12)
+
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrix = np.vstack(batch[values].tolist())
+            inside = matrix @ vectors
+            rebuilt = inside @ vectors.T
+            yield pd.DataFrame({key: batch[key], "factor": list(inside * scale), "reconstructed": list(rebuilt),
+                                "squared_error": ((matrix - rebuilt) ** 2).sum(axis=1)})
+
+    return df.select(key, values).mapInPandas(
+        compress, f"{key} {df.schema[key].dataType.simpleString()}, factor array<double>, "
+                  "reconstructed array<double>, squared_error double")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import cleaning as c
 from tessera.operators import linalg as la
-from tessera.session import read_table
+from tessera.session import fresh_dir, read_table
 
 HOUSE_CUTOFFS = [("sale_price", 50000, 1e10), ("gr_liv_area", 0, 4000)]
 
@@ -50,6 +53,29 @@ def order_cost_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
                           cost_key="p_partkey", unit_cost="p_retailprice")
 
 
+def embedding_svd_compression(spark: SparkSession, tables_dir: str, k: int = 10,
+                              out_dir: str | None = None) -> DataFrame:
+    """Rank-k compression of the embedding table, one row per vector.
+
+    Vectors that are null or hold a null, NaN or infinity are left out. Writes the singular values
+    with their vectors (table ``components``) and the total squared error with the storage ratio
+    (table ``summary``) below ``out_dir``.
+    """
+    whole = F.forall("embedding", lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) != float("inf")), F.lit(False)))
+    rows = (read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>"))
+            .where(F.col("embedding").isNotNull() & whole))
+    m, singular, vectors = la.tall_matrix_svd(rows, "embedding")
+    k, n = min(k, len(singular)), len(vectors)
+    result = la.tall_matrix_compression(rows, "vec_id", "embedding", singular[:k], vectors[:, :k])
+    out = out_dir or fresh_dir(spark, "svd")
+    spark.createDataFrame([(i + 1, float(singular[i]), vectors[:, i].tolist()) for i in range(k)],
+                          "i int, singular_value double, vector array<double>").write.parquet(os.path.join(out, "components"))
+    ratio = k * (m + n + 1) / (m * n) if m and n else None
+    spark.createDataFrame([(m, n, k, float((singular[k:] ** 2).sum()), ratio)],
+                          "rows long, cols int, k int, sse double, ratio double").write.parquet(os.path.join(out, "summary"))
+    return result
+
+
 def image_singular_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return la.singular_values(read_table(spark, tables_dir, "image_rows"))
 

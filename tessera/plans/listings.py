@@ -17,6 +17,8 @@ from tessera.operators import cleaning as c
 from tessera.operators import stats as st
 from tessera.operators import summaries as s
 from tessera.session import fresh_dir, read_table, table_path
+from tessera.sources.geo import (bedroom_counts, feature_bounds, feature_summary, geojson_scan, geojson_sink,
+                                 positions)
 from tessera.sources.tables import csv_scan, csv_sink
 
 ENTIRE_HOME = "Entire home/apt"
@@ -293,10 +295,19 @@ def listings_statistics_report(spark: SparkSession, tables_dir: str, out_dir: st
 # --- neighbourhood features ---------------------------------------------------------
 
 def area_feature_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tessera.sources.geo import feature_summary
     return feature_summary(read_table(spark, tables_dir, "area_features"))
 
 
 def area_feature_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tessera.sources.geo import feature_bounds
     return feature_bounds(read_table(spark, tables_dir, "area_features"))
+
+
+def area_map_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the neighbourhood map as GeoJSON, with bedroom counts from the current listings, and
+    return its features as read back from the file."""
+    out = out_dir or fresh_dir(spark, "map")
+    areas = bedroom_counts(read_table(spark, tables_dir, "area_features"), listings(spark, tables_dir))
+    geojson_sink(areas, out)
+    return geojson_scan(spark, out).select(
+        "feature_id", "name", "geometry_type", positions(F.col("geometry_type"), F.col("coordinates")).alias("positions"),
+        "avgbedrooms")

@@ -6,12 +6,12 @@ the same parsing and windowing rules on stored tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as msg
 from tessera.operators.metering import utc_hour_start
-from tessera.session import cut_lineage, read_table
+from tessera.session import read_table
 
 DIMENSIONS = {"user": ("user_total_bytes", "user_bytes_total"),
               "antenna": ("antenna_total_bytes", "antenna_bytes_total"),
@@ -57,33 +57,17 @@ def metric_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_metrics(read_table(spark, tables_dir, "usage_metrics"))
 
 
-def late_event_drops(messages: DataFrame, trigger_interval: str = "1 minute",
-                     window: str = "5 minutes", delay_minutes: int = 6) -> DataFrame:
-    """Events a windowed stream would drop as late, when messages arrive in broker-time order
-    and each micro-batch holds one ``trigger_interval`` of arrivals.
+def late_event_losses(events: DataFrame, streamed: DataFrame) -> DataFrame:
+    """What late events cost: per app and 5-minute window the stream's total, the bytes of all valid
+    ``events``, and the bytes that arrived after the window had closed.
 
-    The watermark used by a micro-batch is the largest event time of all earlier batches
-    minus the delay; an event is dropped when its window has ended by then. The per-batch
-    maxima are aggregated first (one row per batch), so the running maximum is a window
-    over batches, not over events.
+    ``streamed`` are the stream's metric rows for apps; a window that it never emitted has total 0.
     """
-    # parsed once and stored: the events feed both the per-batch maxima and the final join
-    events = cut_lineage(msg.with_validation(messages).where(F.col("reason").isNull()).select(
-        "msg_id", "broker_time", "event_time", "id", "antenna_id", "bytes", "app",
-        F.window("broker_time", trigger_interval).start.alias("batch")))
-    batches = events.groupBy("batch").agg(F.max("event_time").alias("_max"))
-    running = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = batches.select("batch", (F.max("_max").over(running)
-                                     - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
-    w = F.window("event_time", window)
-    return (events.join(marks, "batch")
-            .select("msg_id", "broker_time", "event_time", "id", "antenna_id", "bytes", "app",
-                    w.start.alias("window_start"), w.end.alias("window_end"), "watermark")
-            .where(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark"))))
-
-
-def stream_late_event_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_event_drops(read_table(spark, tables_dir, "device_messages"))
+    start = F.window("event_time", "5 minutes").start.alias("timestamp")
+    every = events.groupBy(start, F.col("app").alias("id")).agg(F.sum("bytes").alias("all_bytes"), F.count("*").alias("events"))
+    own = streamed.select("timestamp", "id", F.col("value").alias("total"))
+    return (every.join(own, ["timestamp", "id"], "left").withColumn("total", F.coalesce("total", F.lit(0)))
+            .select("timestamp", "id", "events", "total", "all_bytes", (F.col("all_bytes") - F.col("total")).alias("dropped")))
 
 
 METRIC_RECONCILIATION_SQL = """

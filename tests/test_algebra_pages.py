@@ -183,3 +183,20 @@ def test_markup_belongs_to_what_began_first(spark):
              "<style>p{}</style><STYLE a='>'>q</STYLE >z": "z"}
     rows = spark.createDataFrame([(k,) for k in pages], "html string")
     assert [r[0] for r in rows.select(visible_text(F.col("html"))).collect()] == list(pages.values())
+
+
+def test_tall_matrix_compression_matches_numpy(spark, odd_dir, tmp_path):
+    rows = spark.read.parquet(f"{odd_dir}/embeddings.parquet").collect()
+    rows = [r for r in rows if r.embedding is not None and all(v is not None and math.isfinite(v) for v in r.embedding)]
+    matrix = np.array([r.embedding for r in rows], dtype=float)
+    u, s, vt = np.linalg.svd(matrix, full_matrices=False)
+    best = (u[:, :10] * s[:10]) @ vt[:10]
+    found = A.embedding_svd_compression(spark, odd_dir, out_dir=str(tmp_path)).collect()
+    order = sorted(range(len(rows)), key=lambda i: rows[i].vec_id)
+    found = sorted(found, key=lambda r: r.vec_id)
+    assert np.allclose([r.reconstructed for r in found], best[order], atol=1e-8)
+    assert np.allclose(np.abs([r.factor for r in found]), np.abs(u[order, :10]), atol=1e-6)
+    summary = spark.read.parquet(str(tmp_path / "summary")).first()
+    assert np.isclose(summary.sse, (s[10:] ** 2).sum()) and np.isclose(sum(r.squared_error for r in found), summary.sse)
+    with pytest.raises(ValueError):
+        la.tall_matrix_svd(spark.createDataFrame([([1.0],), ([1.0, 2.0],)], "x array<double>"), "x")

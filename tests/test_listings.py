@@ -111,3 +111,21 @@ def test_anova_and_tukey_on_small_groups(spark):
     assert abs(a["between"].f - 27.0) < 1e-9 and abs(a["between"].p - 0.001) < 5e-5
     t = {(r.group_a, r.group_b): r for r in tukey_hsd(df, "g", "price").collect()}
     assert abs(t[("a", "b")].diff - 3.0) < 1e-12 and t[("a", "c")].p_adj < t[("a", "b")].p_adj
+
+
+def test_map_file_holds_every_area_with_current_counts(spark, odd_dir, tmp_path):
+    import json
+
+    found = {r.feature_id: r for r in L.area_map_export(spark, odd_dir, str(tmp_path / "map")).collect()}
+    text = "".join(p.read_text() for p in (tmp_path / "map").glob("part-*"))
+    features = {f["id"]: f for f in json.loads(text)["features"]}
+    areas = spark.read.parquet(f"{odd_dir}/area_features.parquet").collect()
+    listings = spark.read.parquet(f"{odd_dir}/listings.parquet").collect()
+    assert set(features) == set(found) == {r.feature_id for r in areas}
+    for area in areas:
+        counts = {}
+        for r in listings:
+            if r.bedrooms is not None and (r.neighbourhood or "").strip().lower() == area.name.strip().lower():
+                counts[r.bedrooms] = counts.get(r.bedrooms, 0) + 1
+        assert [(b.bedrooms, b.total) for b in found[area.feature_id].avgbedrooms] == sorted(counts.items())
+        assert features[area.feature_id]["geometry"]["coordinates"] == json.loads(area.coordinates)

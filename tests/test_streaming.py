@@ -111,6 +111,9 @@ def test_reconciliation_matches_sql(spark, small_dir, odd_dir):
         assert_same(P.metric_reconciliation(spark, tables), tables, P.METRIC_RECONCILIATION_SQL)
 
 
-def test_late_drops_are_behind_their_watermark(spark, small_dir):
-    drops = P.stream_late_event_drops(spark, small_dir).collect()
-    assert all(r.window_end <= r.watermark for r in drops)
+def test_late_losses_are_what_the_stream_missed(spark):
+    at = datetime(2026, 10, 1, 0, 1)
+    events = spark.createDataFrame([(at, "A", 5), (at, "A", 7), (at, "B", 2)], "event_time timestamp, app string, bytes long")
+    streamed = spark.createDataFrame([(at.replace(minute=0), "A", 5)], "timestamp timestamp, id string, value long")
+    found = {r["id"]: (r["events"], r["total"], r["all_bytes"], r["dropped"]) for r in P.late_event_losses(events, streamed).collect()}
+    assert found == {"A": (2, 5, 12, 7), "B": (1, 0, 2, 2)}
