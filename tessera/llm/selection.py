@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Hash buckets of document ids. Their number is fixed, so the ones in use fit every task.
-DOCUMENT_BUCKETS = 1 << 20
+#: Hash buckets of ids. Their number is fixed, so the ones in use fit every task.
+BUCKETS = 1 << 20
 
 
-def marked(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose hash bucket holds (``left_semi``) or lacks (``left_anti``) one of ``ids``.
+def marked(rows: DataFrame, ids: DataFrame, how: str, key: str = "doc_id", buckets: int = BUCKETS) -> DataFrame:
+    """Rows whose ``key`` shares a hash bucket with (``left_semi``), or with none of (``left_anti``),
+    the keys in ``ids``.
 
-    A shared bucket lets some other documents through, so an exact join has to follow on the first
-    kind; it then moves few texts when ``ids`` are few.
+    A shared bucket lets some other rows through, so an exact join has to follow on the first kind;
+    it then moves few rows when ``ids`` are few.
     """
     def bucket(frame: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(frame["doc_id"]), F.lit(DOCUMENT_BUCKETS))
+        return F.pmod(F.xxhash64(frame[key]), F.lit(buckets))
 
-    buckets = ids.select(bucket(ids).alias("_bucket")).distinct()
-    return docs.join(F.broadcast(buckets), bucket(docs) == buckets["_bucket"], how)
+    used = ids.select(bucket(ids).alias("_bucket")).distinct()
+    return rows.join(F.broadcast(used), bucket(rows) == used["_bucket"], how)
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:

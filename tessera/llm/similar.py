@@ -29,9 +29,13 @@ from tessera.session import cut_lineage, read_table
 #: Size of the table that tells common shingles from rare ones; any content keeps results right.
 COUNTER_BITS = 18
 #: Bins of the histogram that bounds how much two sets can overlap.
-HISTOGRAM_BINS = 64
+HISTOGRAM_BINS = 32
 #: Entries of one index list, and shingles of one family, that a task compares at once.
 SETS_PER_PART = 2000
+#: Bits of a shingle's hash that name its index list. Lists that share a name only cost comparisons.
+LIST_BITS = 40
+#: Buckets that tell lists of several entries from the many with one, before entries are moved.
+LIST_BUCKETS = 1 << 22
 SHINGLES_PER_PART = 2_000_000
 
 
@@ -87,7 +91,7 @@ def summarise(docs: DataFrame, words: int, percent: int) -> DataFrame:
                                minlength=len(n) * HISTOGRAM_BINS)
             bins = np.minimum(bins, np.iinfo(np.uint16).max).astype(np.uint16).reshape(len(n), -1)
             prefixes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
-                                                pa.array(hashes[order][in_prefix].view(np.int64)))
+                                                pa.array((hashes[order][in_prefix] >> np.uint64(64 - LIST_BITS)).astype(np.int64)))
             same = [xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(same, pa.binary()),
@@ -134,10 +138,10 @@ def candidate_ties(sets: DataFrame, percent: int) -> DataFrame:
     """Ties (a, b) that connect all sets (set, n_shingles, prefix, histogram) which may link."""
     entries = sets.select("set", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     near = F.col("n") - F.col("place") >= F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))
-    blocks = (entries.groupBy("shingle").agg(F.count("*").alias("entries"), F.max(near).alias("near"))
-              .where("entries > 1 AND near")
-              .select("shingle", F.ceil(F.col("entries") / SETS_PER_PART).alias("parts")))
-    listed = entries.join(blocks, "shingle").join(sets.select("set", "histogram"), "set")
+    blocks = cut_lineage(entries.groupBy("shingle").agg(F.count("*").alias("entries"), F.max(near).alias("near"))
+                         .where("entries > 1 AND near")
+                         .select("shingle", F.ceil(F.col("entries") / SETS_PER_PART).alias("parts")))
+    listed = marked(entries, blocks, "left_semi", "shingle", LIST_BUCKETS).join(blocks, "shingle").join(sets.select("set", "histogram"), "set")
     listed = in_part_pairs(listed, "parts").withColumn("one", F.lit(1))
     keys = ["shingle", "first", "second"]
 
@@ -203,16 +207,17 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
         for batch in steps(batches):
             hashes, bounds = shingle_sets(batch.column("text"), words)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("doc_id").cast(pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("parts"),
+                                              batch.column("doc_id").cast(pa.int64()),
                                               pa.array(np.diff(bounds), pa.int64()), lists],
-                                             names=["family", "set", "n", "shingles"])
+                                             names=["family", "parts", "set", "n", "shingles"])
 
     parts = (families.groupBy("family").agg(F.sum("n_shingles").alias("total"))
              .select("family", F.ceil(F.col("total") / SHINGLES_PER_PART).alias("parts")))
-    members = families.select(F.col("set").alias("doc_id"), "family")
+    members = families.join(parts, "family").select(F.col("set").alias("doc_id"), "family", "parts")
     sets = (marked(docs.select("doc_id", "text"), members, "left_semi").join(members, "doc_id")
-            .select("family", "doc_id", "text")
-            .mapInArrow(rebuild, "family long, set long, n long, shingles array<long>"))
+            .select("family", "parts", "doc_id", "text")
+            .mapInArrow(rebuild, "family long, parts long, set long, n long, shingles array<long>"))
     keys = ["family", "first", "second"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +233,7 @@ def exact_links(docs: DataFrame, families: DataFrame, words: int, percent: int)
                             percent, forest, at[start:end])
             yield forest.ties(ids)
 
-    return (in_part_pairs(sets.join(parts, "family"), "parts").repartition(*keys).sortWithinPartitions(*keys)
+    return (in_part_pairs(sets, "parts").repartition(*keys).sortWithinPartitions(*keys)
             .select(*keys, "set", "n", "shingles").mapInArrow(link, "a long, b long"))
 
 
