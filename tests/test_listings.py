@@ -129,3 +129,32 @@ def test_map_file_holds_every_area_with_current_counts(spark, odd_dir, tmp_path)
                 counts[r.bedrooms] = counts.get(r.bedrooms, 0) + 1
         assert [(b.bedrooms, b.total) for b in found[area.feature_id].avgbedrooms] == sorted(counts.items())
         assert features[area.feature_id]["geometry"]["coordinates"] == json.loads(area.coordinates)
+
+
+def test_regressions_match_numpy_and_leave_out_constant_predictors(spark):
+    import numpy as np
+
+    from tessera.operators import stats
+
+    rng, rows = np.random.default_rng(1), []
+    for group in ("a", "b"):
+        for x in rng.normal(50, 9, 30):
+            rows.append((len(rows), group, float(x), float(3 * x + rng.normal())))
+    rows += [(100 + i, "constant", 0.1 + 0.2, float(i)) for i in range(30)] + [(200, "one", 1.0, 2.0), (201, "a", None, 5.0)]
+    table = spark.createDataFrame(rows, "listing_id long, g string, x double, y double")
+    summary = stats.regression_summary(table, "y", ["x"], "g")
+    fits = {(r.g, r.term): r for r in summary.collect()}
+    intervals = {(r.g, r.term): r for r in stats.coefficient_intervals(summary, "g").collect()}
+    fitted = stats.predict_with_confidence(table, "y", "x", "g").collect()
+    assert {g for g, _ in fits} == {"a", "b"} == {r.g for r in fitted}
+    for group in ("a", "b"):
+        x, y = np.array([r[2:] for r in rows if r[1] == group and r[2] is not None]).T
+        design = np.stack([np.ones_like(x), x], axis=1)
+        beta, (sse,), *_ = np.linalg.lstsq(design, y, rcond=None)
+        error = np.sqrt(np.diag(np.linalg.inv(design.T @ design)) * sse / (len(x) - 2))
+        for i, term in enumerate(("intercept", "x")):
+            assert np.isclose(fits[group, term].estimate, beta[i]) and np.isclose(fits[group, term].std_error, error[i])
+            half = 2.048407 * error[i]  # Student's t, 28 degrees of freedom, 97.5%
+            assert np.isclose(intervals[group, term].upper, beta[i] + half, rtol=1e-4)
+        own = sorted((r.x, r.fitted) for r in fitted if r.g == group)
+        assert np.allclose([f for _, f in own], beta[0] + beta[1] * np.sort(x))
