@@ -18,13 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.language import held_out
 from tessera.llm.words import encode_words, mix, steps, sums
-from tessera.session import cut_lineage, fresh_dir, read_table, shared_value
+from tessera.session import fresh_dir, read_table, shared_value
 
 #: Mark that begins every word in the piece vocabulary.
 WORD_MARK = "▁"
@@ -36,7 +37,7 @@ CHUNK_CHARS = 16_000_000
 WORDS_PER_STEP = 50_000
 FILTER_BITS = 20
 
-CHUNKS = ("chunk long, doc_ids array<long>, bounds array<long>, words array<int>, "
+CHUNKS = ("chunk long, doc_ids array<long>, bounds array<long>, words binary, "
           "distinct array<string>, trained array<long>")
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -163,6 +164,24 @@ class Lattice:
         return uses
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress word numbers; equal bytes of all numbers lie together, as the high ones hardly vary."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes())
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it from there."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def number_words(docs: DataFrame, training: Column) -> DataFrame:
     """Texts as word numbers, in chunks that each have a vocabulary with its training counts."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,11 +190,11 @@ def number_words(docs: DataFrame, training: Column) -> DataFrame:
             words, bounds, distinct = encode_words(batch.column("text"), lower=True)
             trained = np.repeat(np.asarray(batch.column("training")), np.diff(bounds))
             counts = np.bincount(words[trained], minlength=len(distinct))
-            row = [(task << 32) + i, batch.column("doc_id").cast(pa.int64()), bounds, words.astype(np.int32),
-                   distinct.cast(pa.string()), counts.astype(np.int64)]
+            ids, bounds, distinct, counts = (
+                pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in (
+                    batch.column("doc_id").cast(pa.int64()), bounds, distinct.cast(pa.string()), counts.astype(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[0]])] + [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v))
-                                        for v in row[1:]],
+                [pa.array([(task << 32) + i]), ids, bounds, pa.array([pack(words)], pa.binary()), distinct, counts],
                 names=["chunk", "doc_ids", "bounds", "words", "distinct", "trained"])
 
     return docs.select("doc_id", "text", training.alias("training")).mapInArrow(number, CHUNKS)
@@ -214,12 +233,10 @@ def score_documents(docs: DataFrame, training: Column, piece_model: str) -> Data
     only token is the end. Without training rows every word is spelled by the starting weights.
     """
     spark = docs.sparkSession
-    path = fresh_dir(spark, "numbered-texts")
-    number_words(docs, training).write.parquet(path)
-    chunks = spark.read.schema(CHUNKS).parquet(path)
+    chunks = stored(number_words(docs, training), "numbered-texts")
     own = chunks.select("chunk", F.posexplode(F.arrays_zip("distinct", "trained")).alias("number", "entry")).select(
         "chunk", "number", F.col("entry.distinct").alias("word"), F.col("entry.trained").alias("n"))
-    words = cut_lineage(own.groupBy("word").agg(F.sum("n").alias("n")))
+    words = stored(own.groupBy("word").agg(F.sum("n").alias("n")), "words")
     texts = docs.where(training).count()
     seen = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, kinds = seen[0] + texts, seen[1] + (texts > 0)
@@ -249,14 +266,15 @@ def score_documents(docs: DataFrame, training: Column, piece_model: str) -> Data
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                doc_ids, bounds, numbers, n, log10p = (
+                doc_ids, bounds, n, log10p = (
                     np.asarray(batch.column(name)[i].values) if batch.column(name)[i].is_valid else np.empty(0)
-                    for name in ("doc_ids", "bounds", "words", "n", "log10p"))
+                    for name in ("doc_ids", "bounds", "n", "log10p"))
+                numbers = unpack(batch.column("words")[i].as_py())
                 base = np.log10((n + 1) / (tokens + kinds + 1))
-                add = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[numbers.astype(int)])])[bounds])
+                add = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[numbers])])[bounds])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids), pa.array(np.diff(bounds) + 1),
-                     pa.array(sums(n[numbers.astype(int)] > 0, bounds) + int(texts > 0)),
+                     pa.array(sums(n[numbers] > 0, bounds) + int(texts > 0)),
                      pa.array(add(base) + base_end), pa.array(add(log10p) + end)],
                     names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
