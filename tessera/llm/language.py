@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.words import encode_words, mix, steps, sums
+from tessera.llm.words import encode_words, mix, steps
 from tessera.session import read_table
 
 #: Trigrams are counted in this many hash buckets (2 to this power).
@@ -26,6 +26,8 @@ BUCKET_BITS = 16
 TRAINING_DOCUMENTS = 20_000
 #: Steps of expectation maximisation for each set of languages.
 EM_STEPS = 8
+#: Bytes of text whose words a step holds with their likelihoods, a number per word and language.
+LIKELIHOOD_BYTES = 2_000_000
 UNKNOWN = "und"
 
 SHARE = T.StructType([T.StructField("lang", T.StringType()), T.StructField("share", T.DoubleType())])
@@ -68,7 +70,7 @@ def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), 1 << BUCKET_BITS), dtype=np.int64)
-        for batch in steps(batches):
+        for batch in steps(batches, LIKELIHOOD_BYTES):
             numbers, bounds, distinct = encode_words(batch.column("text"))
             if not len(numbers):
                 continue
@@ -147,7 +149,7 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
     known = docs.sparkSession.sparkContext.broadcast(model.astype(np.float32))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
+        for batch in steps(batches, LIKELIHOOD_BYTES):
             lettered = np.asarray(pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\pL"), False))
             numbers, bounds, distinct = encode_words(batch.column("text"))
             shares = np.zeros((batch.num_rows, len(languages)))

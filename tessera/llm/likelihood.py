@@ -217,8 +217,9 @@ def fit_pieces(words: DataFrame, pieces: Pieces, em_steps: int = EM_STEPS) -> Pi
             used = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["piece", "uses"])
 
-        sums_ = words.select("word").mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
-        counts, found = np.zeros(len(pieces.weights)), sums_.toArrow()
+        totals = (words.select("word").mapInArrow(expect, "piece long, uses double")
+                  .groupBy("piece").agg(F.sum("uses").alias("uses")))
+        counts, found = np.zeros(len(pieces.weights)), totals.toArrow()
         counts[np.asarray(found["piece"])] = np.asarray(found["uses"])
         pieces = pieces.fitted(counts, total)
     return pieces

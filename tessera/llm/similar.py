@@ -90,8 +90,9 @@ def summarise(docs: DataFrame, words: int, percent: int) -> DataFrame:
             bins = np.bincount(owner * HISTOGRAM_BINS + (hashes % np.uint64(HISTOGRAM_BINS)).astype(np.int64),
                                minlength=len(n) * HISTOGRAM_BINS)
             bins = np.minimum(bins, np.iinfo(np.uint16).max).astype(np.uint16).reshape(len(n), -1)
+            lists = (hashes[order][in_prefix] >> np.uint64(64 - LIST_BITS)).astype(np.int64)
             prefixes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
-                                                pa.array((hashes[order][in_prefix] >> np.uint64(64 - LIST_BITS)).astype(np.int64)))
+                                                pa.array(lists))
             same = [xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(same, pa.binary()),
@@ -141,7 +142,8 @@ def candidate_ties(sets: DataFrame, percent: int) -> DataFrame:
     blocks = cut_lineage(entries.groupBy("shingle").agg(F.count("*").alias("entries"), F.max(near).alias("near"))
                          .where("entries > 1 AND near")
                          .select("shingle", F.ceil(F.col("entries") / SETS_PER_PART).alias("parts")))
-    listed = marked(entries, blocks, "left_semi", "shingle", LIST_BUCKETS).join(blocks, "shingle").join(sets.select("set", "histogram"), "set")
+    listed = (marked(entries, blocks, "left_semi", "shingle", LIST_BUCKETS).join(blocks, "shingle")
+              .join(sets.select("set", "histogram"), "set"))
     listed = in_part_pairs(listed, "parts").withColumn("one", F.lit(1))
     keys = ["shingle", "first", "second"]
 
