@@ -68,8 +68,9 @@ def embedding_svd_compression(spark: SparkSession, tables_dir: str, k: int = 10,
     k, n = min(k, len(singular)), len(vectors)
     result = la.tall_matrix_compression(rows, "vec_id", "embedding", singular[:k], vectors[:, :k])
     out = out_dir or fresh_dir(spark, "svd")
-    spark.createDataFrame([(i + 1, float(singular[i]), vectors[:, i].tolist()) for i in range(k)],
-                          "i int, singular_value double, vector array<double>").write.parquet(os.path.join(out, "components"))
+    components = spark.createDataFrame([(i + 1, float(singular[i]), vectors[:, i].tolist()) for i in range(k)],
+                                       "i int, singular_value double, vector array<double>")
+    components.write.parquet(os.path.join(out, "components"))
     ratio = k * (m + n + 1) / (m * n) if m and n else None
     spark.createDataFrame([(m, n, k, float((singular[k:] ** 2).sum()), ratio)],
                           "rows long, cols int, k int, sse double, ratio double").write.parquet(os.path.join(out, "summary"))

@@ -314,9 +314,8 @@ def price_model_training_job(spark: SparkSession, tables_dir: str, out_dir: str
     rows = []
     for name, predict in models.items():
         scores = {r["split"]: r for r in mo.regression_scores(predict(vecs), by=["split"]).collect()}
-        sides = [scores.get(side) or {} for side in ("train", "test")]
-        rows.append((name, *[side["r2"] if side else None for side in sides], *[side["mse"] if side else None for side in sides],
-                     *[side["rmse"] if side else None for side in sides]))
+        sides = [scores.get(side) for side in ("train", "test")]
+        rows.append((name, *[side and side[score] for score in ("r2", "mse", "rmse") for side in sides]))
     chosen = [r for r in rows if r[0] in CHOSEN]
     means = [float(np.mean([r[i] for r in chosen])) if all(r[i] is not None for r in chosen) else None for i in (1, 2)]
     rows.append(("mean_of_chosen", *means, None, None, None, None))

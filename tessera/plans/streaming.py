@@ -64,10 +64,12 @@ def late_event_losses(events: DataFrame, streamed: DataFrame) -> DataFrame:
     ``streamed`` are the stream's metric rows for apps; a window that it never emitted has total 0.
     """
     start = F.window("event_time", "5 minutes").start.alias("timestamp")
-    every = events.groupBy(start, F.col("app").alias("id")).agg(F.sum("bytes").alias("all_bytes"), F.count("*").alias("events"))
+    every = (events.groupBy(start, F.col("app").alias("id"))
+             .agg(F.sum("bytes").alias("all_bytes"), F.count("*").alias("events")))
     own = streamed.select("timestamp", "id", F.col("value").alias("total"))
     return (every.join(own, ["timestamp", "id"], "left").withColumn("total", F.coalesce("total", F.lit(0)))
-            .select("timestamp", "id", "events", "total", "all_bytes", (F.col("all_bytes") - F.col("total")).alias("dropped")))
+            .select("timestamp", "id", "events", "total", "all_bytes",
+                    (F.col("all_bytes") - F.col("total")).alias("dropped")))
 
 
 METRIC_RECONCILIATION_SQL = """
