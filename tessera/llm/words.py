@@ -18,7 +18,7 @@ import xxhash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Characters of text that one step works on; a longer text forms a step of its own.
-STEP_CHARS = 8_000_000
+STEP_CHARS = 4_000_000
 
 
 def text_steps(batch: pa.RecordBatch, step_chars: int = STEP_CHARS) -> Iterator[pa.RecordBatch]:
