@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import features as fe
+from tessera.operators import level_trees as lt
 from tessera.operators import models as mo
 from tessera.operators import trees as tr
 from tessera.plans.listings import listings
@@ -140,8 +141,16 @@ def _train_test_r2(model: tr.TreeModel, data: DataFrame) -> tuple[float | None,
     return scores.get("train"), scores.get("test")
 
 
+def fits_task(train: DataFrame) -> bool:
+    return train.limit(tr.TASK_ROWS + 1).count() <= tr.TASK_ROWS
+
+
+def best_depth(scores: dict[int, float]) -> int:
+    return min(scores, key=lambda d: (-scores[d], d))
+
+
 def tune_depth(train: DataFrame, grow, depths, folds: int) -> tuple[tr.Sample, dict[int, float], int]:
-    """Training sample, mean held-out R² per depth and the best depth, from one deep model per fold."""
+    """Training rows, mean held-out R² per depth and the best depth, from one deep model per fold."""
     sample = tr.training_sample(train, folds)
 
     def score(sample, fit, held, _):
@@ -149,11 +158,22 @@ def tune_depth(train: DataFrame, grow, depths, folds: int) -> tuple[tr.Sample, d
 
     means = tr.cross_validate(train.sparkSession, sample, folds, [0], score)[0]
     scores = dict(zip(depths, means.tolist()))
-    return sample, scores, min(depths, key=lambda d: (-scores[d], d))
+    return sample, scores, best_depth(scores)
+
+
+def tune_large_depth(train: DataFrame, fit, depths, folds: int) -> tuple[lt.Rows, dict[int, float], int]:
+    """The same for training rows that stay in Spark; ``fit`` gets them, the held-out folds and a depth."""
+    rows, held = lt.training_rows(train, folds), list(range(folds))
+    found = lt.held_out_scores(rows, fit(rows, held, max(depths)), held, partial(tr.depth_predictions, depths=depths))
+    scores = dict(zip(depths, np.nanmean(found, axis=0).tolist()))
+    return rows, scores, best_depth(scores)
 
 
 def tuned_tree(train: DataFrame, depths=TREE_DEPTHS, folds: int = 10) -> tuple[dict, int, tr.TreeModel, tr.TreeModel]:
     """Depth scores, best depth, the tree refitted at that depth, and one without a depth limit."""
+    if not fits_task(train):
+        rows, scores, best = tune_large_depth(train, lt.fit_trees, depths, folds)
+        return scores, best, *lt.fit_trees(rows, [-1], best), *lt.fit_trees(rows, [-1], None)
     sample, scores, best = tune_depth(train, tr.grow_one, depths, folds)
     rows = np.arange(len(sample.label))
     tuned, full = tr.fit_models(train.sparkSession, sample, [partial(tr.grow_one, rows=rows, depth=d) for d in (best, None)])
@@ -163,6 +183,10 @@ def tuned_tree(train: DataFrame, depths=TREE_DEPTHS, folds: int = 10) -> tuple[d
 def tuned_forest(train: DataFrame, depths=TREE_DEPTHS, folds: int = 10,
                  trees: int = FOREST_TREES) -> tuple[dict, int, tr.TreeModel]:
     """Depth scores, best depth and the forest refitted at that depth."""
+    if not fits_task(train):
+        rows, scores, best = tune_large_depth(
+            train, lambda rows, held, depth: lt.fit_forests(rows, held, trees, depth), depths, folds)
+        return scores, best, *lt.fit_forests(rows, [-1], trees, best)
     sample, scores, best = tune_depth(
         train, lambda sample, fit, depth: tr.grow_forest(sample, fit, trees, depth), depths, folds)
     return scores, best, tr.fit_forest(train.sparkSession, sample, trees, best)
@@ -171,16 +195,27 @@ def tuned_forest(train: DataFrame, depths=TREE_DEPTHS, folds: int = 10,
 def tuned_boosting(train: DataFrame, rounds=BOOSTING_ROUNDS, rates=BOOSTING_RATES,
                    folds: int = 5) -> tuple[dict, tuple[int, float], tr.TreeModel]:
     """Scores per (rounds, rate), the best setting and the model refitted at it."""
-    sample = tr.training_sample(train, folds)
-
-    def score(sample, fit, held, rate):
-        return tr.round_scores(sample, tr.boost(sample, fit, max(rounds), rate), held, rounds)
-
-    means = tr.cross_validate(train.sparkSession, sample, folds, rates, score)
+    large = not fits_task(train)
+    if large:
+        rows = lt.training_rows(train, folds)
+        held = list(range(folds)) * len(rates)
+        models = lt.fit_boosted(rows, held, [rate for rate in rates for _ in range(folds)], max(rounds))
+        found = lt.held_out_scores(rows, models, held, partial(tr.round_predictions, rounds=rounds))
+        means = np.nanmean(found.reshape(len(rates), folds, len(rounds)), axis=1)
+    else:
+        sample = tr.training_sample(train, folds)
+
+        def score(sample, fit, held, rate):
+            return tr.round_scores(sample, tr.boost(sample, fit, max(rounds), rate), held, rounds)
+
+        means = tr.cross_validate(train.sparkSession, sample, folds, rates, score)
     scores = {(r, rate): float(means[i][j]) for i, rate in enumerate(rates) for j, r in enumerate(rounds)}
     best = min(scores, key=lambda k: (-scores[k], k[0], -k[1]))
-    model, = tr.fit_models(train.sparkSession, sample, [
-        partial(tr.boost, rows=np.arange(len(sample.label)), rounds=best[0], rate=best[1])])
+    if large:
+        model, = lt.fit_boosted(rows, [-1], [best[1]], best[0])
+    else:
+        model, = tr.fit_models(train.sparkSession, sample, [
+            partial(tr.boost, rows=np.arange(len(sample.label)), rounds=best[0], rate=best[1])])
     return scores, best, model
 
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import level_trees as lt
 from tessera.operators import trees as tr
 from tessera.plans import pricing
 
@@ -68,6 +69,29 @@ def test_searches_mark_one_best_row(spark, small_dir):
         assert best["train_r2"] is not None
 
 
+def test_large_training_sets_give_the_same_models(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(900, 3)), 3)
+    y = np.round(5 * x[:, 0] + 3 * (x[:, 1] > 0.3) + rng.normal(size=900), 3)
+    train = spark.createDataFrame([(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+                                  "listing_id long, raw_features array<double>, label double").repartition(3)
+
+    def tuned():
+        return (pricing.tuned_tree(train, [1, 2, 4], 3), pricing.tuned_boosting(train, [2, 4], [0.5, 0.1], 3),
+                pricing.tuned_forest(train, [1, 5], 3, 20))
+
+    small = tuned()
+    monkeypatch.setattr(tr, "TASK_ROWS", 300)
+    monkeypatch.setattr(lt, "STORED_ROUNDS", 3)
+    large = tuned()
+    for a, b in zip(small[:2], large[:2]):
+        assert a[1] == b[1] and np.allclose(list(a[0].values()), list(b[0].values()))
+        for one, other in zip(a[2:], b[2:]):
+            assert np.allclose(one.predict(x), other.predict(x))
+    assert np.allclose(list(small[2][0].values()), list(large[2][0].values()), atol=0.1)  # other random draws
+    assert tr.r2(y, large[2][2].predict(x)) > 0.7
+
+
 def test_written_split_has_a_table_for_each_side(spark, small_dir, tmp_path):
     found = pricing.price_train_test_split(spark, small_dir, str(tmp_path))
     sides = {side: spark.read.parquet(str(tmp_path / side)).count() for side in ("train", "test")}
