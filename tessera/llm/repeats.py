@@ -8,7 +8,8 @@ equal triggers, so they can only meet in phrases with the same trigger.
 Copied text repeats whole phrases, and the dictionary holds each of them once. Only phrases that
 share a trigger with a different phrase need a closer look: the suffix array of these dictionary
 entries, to a depth of ``length`` bytes, puts equal strings next to each other. As phrases overlap
-by that depth, the order of the parse behind them cannot change the outcome.
+by that depth, the order of the parse behind them cannot change the outcome. A trigger whose entries
+outgrow one suffix array, such as a short line in ever new surroundings, has its strings counted by digest.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.selection import marked
@@ -29,7 +30,7 @@ from tessera.session import cut_lineage, read_table
 TRIGGER_BYTES = 32
 #: Bytes that one step parses; a cut between steps only splits a phrase.
 STEP_BYTES = 1_000_000
-#: Bytes of dictionary entries that one suffix array covers, at least one trigger's.
+#: Bytes of dictionary entries that one suffix array covers. Triggers with more are settled string by string.
 DICTIONARY_BYTES = 2_000_000
 
 BASE = np.uint64(0x5851F42D4C957F2D)
@@ -147,6 +148,35 @@ def repeated_starts(dictionary: DataFrame, length: int) -> DataFrame:
             .mapInArrow(search, "trigger long, phrase long, start long, stop long"))
 
 
+def counted_starts(dictionary: DataFrame, length: int) -> DataFrame:
+    """``repeated_starts`` for triggers with any number of entries: each string goes by its 128-bit
+    digest, so the strings of one trigger spread over all tasks."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                entries = batch.column("bytes").to_pylist()
+                n = np.array([len(data) - length + 1 for data in entries])
+                digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[i:i + length]) for data in entries
+                                                  for i in range(len(data) - length + 1)]), dtype=np.int64)
+                of = pa.array(np.repeat(np.arange(len(n)), n))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(name).take(of) for name in ("trigger", "phrase", "n")]
+                    + [pa.array(np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)),
+                       pa.array(digests[::2]), pa.array(digests[1::2])],
+                    names=["trigger", "phrase", "n", "start", "high", "low"])
+
+    strings = cut_lineage(dictionary.mapInArrow(
+        cut, "trigger long, phrase long, n long, start long, high long, low long"))
+    again = cut_lineage(strings.groupBy("high", "low").agg(F.sum("n").alias("copies")).where("copies > 1")
+                        .select("high", "low"))
+    order = Window.partitionBy("trigger", "phrase").orderBy("start")
+    return (strings.join(again, ["high", "low"])
+            .select("trigger", "phrase", "start", (F.col("start") - F.row_number().over(order)).alias("run"))
+            .groupBy("trigger", "phrase", "run").agg(F.min("start").alias("start"), (F.max("start") + 1).alias("stop"))
+            .drop("run"))
+
+
 def write_out(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
     """Bytes of dictionary entries, read at one occurrence (doc_id, begin, n_starts) each."""
     wanted = entries.groupBy("doc_id").agg(
@@ -178,7 +208,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     entries = cut_lineage(repeated.where("NOT alike").groupBy("trigger", "phrase").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "begin", "n_starts")).alias("one"))
         .select("trigger", "phrase", "n", "one.*"))
-    partly = repeated_starts(write_out(docs, entries, length), length)
+    large = cut_lineage(entries.groupBy("trigger").agg(F.sum(F.col("n_starts") + (length - 1)).alias("size"))
+                        .where(F.col("size") > DICTIONARY_BYTES).select("trigger"))
+    if large.isEmpty():
+        partly = repeated_starts(write_out(docs, entries, length), length)
+    else:  # one row of ``large`` stands for many of ``entries``, so it fits every task
+        few, many = (entries.join(F.broadcast(large), "trigger", how) for how in ("left_anti", "left_semi"))
+        partly = repeated_starts(write_out(docs, few, length), length).unionByName(
+            counted_starts(write_out(docs, many, length), length))
     whole = repeated.where("alike").select("doc_id", "begin", (F.col("begin") + F.col("n_starts")).alias("stop"))
     runs = whole.unionByName(repeated.where("NOT alike").join(partly, ["trigger", "phrase"]).select(
         "doc_id", (F.col("begin") + F.col("start")).alias("begin"), (F.col("begin") + F.col("stop")).alias("stop")))

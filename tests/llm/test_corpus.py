@@ -82,11 +82,22 @@ def test_repeated_units_keep_the_first_and_give_offsets(spark):
     assert passages.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("most", [2_000_000, 600])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, most):
+    sort, largest = repeats.repeated_starts, []
+
+    def measured(dictionary, length):
+        largest.append(dictionary.groupBy("trigger").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] or 0)
+        return sort(dictionary, length)
+
+    monkeypatch.setattr(repeats, "DICTIONARY_BYTES", most)
+    monkeypatch.setattr(repeats, "repeated_starts", measured)
     rng, length = random.Random(3), 70
     block = "".join(rng.choice("abcdé") for _ in range(400))
     texts = [None, "", "short", block, block[:200] + "x" + block[200:], "a" * 300, "y" + block[100:169],
              block[90:300] + "é" * 100, "".join(rng.choice("ab") for _ in range(500)), block[50:121], "zz" + block[50:121]]
+    line = "".join(rng.choice("abcdefgh") for _ in range(50))
+    texts += ["".join(rng.choice("abcd") for _ in range(60)) + line + rng.choice("xyz") * 30 for _ in range(20)]
     seen, data = {}, [(text or "").encode() for text in texts]
     for text in data:
         for i in range(len(text) - length + 1):
@@ -98,6 +109,7 @@ def test_repeated_strings_match_brute_force(spark):
         assert found[i]["kept"] == bytes(x for j, x in enumerate(text) if j not in gone)
         assert len(found[i]["removed"]) == sum(j - 1 not in gone for j in gone)
         assert found[i]["n_bytes"] == len(text)
+    assert max(largest) <= most
 
 
 def test_suffix_order_is_lexicographic():
