@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps, sums, text_bytes
+from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps, sums, text_bytes, unspaced_chars
 from tessera.session import read_table
 
 #: Phrases that mark a line as site furniture, in lower case.
@@ -31,7 +31,8 @@ MAX_LOST = 0.3
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 SPACES = b" \t\n\x0b\x0c\r"
-ENDS = tuple(b".!?:;\"')") + tuple("…»”’。！？".encode()[2::3])
+#: A line that ends in one of these marks is a sentence, however short.
+ENDS = r"""[.!?:;"')…»”’。！？：；）」』｡؟۔।]\s*$"""
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
           "n_repeat_words long, base_failed boolean, kept boolean, n_failed_lines long, "
@@ -61,6 +62,13 @@ def repeated_words(words: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
     return sums(np.cumsum(cover)[:-1] > 0, bounds)
 
 
+def word_counts(n_words: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Words of each text, where text without spaces counts as a word per two Chinese or Japanese
+    characters or four letters of other scripts."""
+    dense, letters = (sums(chars, bounds) for chars in unspaced_chars(data))
+    return np.maximum(n_words, dense // 2 + letters // 4)
+
+
 def failing_lines(lines: pa.Array, numbers: np.ndarray, word_bounds: np.ndarray,
                   word_chars: np.ndarray) -> np.ndarray:
     """Which lines are not prose, given their words' numbers; lines without words never fail."""
@@ -72,12 +80,14 @@ def failing_lines(lines: pa.Array, numbers: np.ndarray, word_bounds: np.ndarray,
     count = {name: sums(byte_class(members)[data], bounds) for name, members in (
         ("punctuation", PUNCTUATION), ("bars", b"|>"), ("capitals", bytes(range(65, 91))),
         ("small", bytes(range(97, 123))))}
-    last = np.where(np.diff(bounds) > 0, data[np.maximum(bounds[1:], 1) - 1] if len(data) else 0, 0)
+    length = word_counts(n_words, data, bounds)
+    caseless = sum(sums(chars, bounds) for chars in unspaced_chars(data))
+    ended = np.asarray(pc.match_substring_regex(lines, ENDS))
     phrases = pc.match_substring_regex(lines, "(?i)" + "|".join(BOILERPLATE))
-    punctuation = (count["punctuation"] > n_words) | (2 * count["punctuation"] > word_chars)
-    menu = (count["bars"] >= 3) & (4 * count["bars"] >= n_words)
-    label = (n_words <= 3) & ~np.isin(last, ENDS)
-    capitals = (n_words >= 4) & (count["capitals"] > count["small"])
+    punctuation = (count["punctuation"] > length) | (2 * count["punctuation"] > word_chars)
+    menu = (count["bars"] >= 3) & (4 * count["bars"] >= length)
+    label = (length <= 3) & ~ended
+    capitals = (n_words >= 4) & (count["capitals"] > count["small"] + caseless)
     stutter = 2 * sums(again, word_bounds) > n_words
     return (n_words > 0) & (punctuation | menu | label | capitals | stutter | np.asarray(phrases))
 
@@ -109,7 +119,7 @@ def clean_step(batch: pa.RecordBatch) -> pa.RecordBatch:
     left = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(~failed)])[line_bounds], pa.int32()),
         lines.filter(pa.array(~failed)).cast(pa.string()))
-    base_failed = (n_words < MIN_WORDS) | (repeated > MAX_REPEATED * n_words)
+    base_failed = (word_counts(n_words, data, byte_bounds) < MIN_WORDS) | (repeated > MAX_REPEATED * n_words)
     kept = ~base_failed & (lost <= MAX_LOST * word_chars)
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id").cast(pa.int64())]

@@ -109,6 +109,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def unspaced_chars(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which UTF-8 bytes begin a character of a script written without spaces: Chinese characters and
+    Japanese syllables in the first result, Thai, Lao, Burmese and Khmer letters in the second."""
+    after = np.append(data[1:], np.uint8(0)) if len(data) else data
+    dense = ((data >= 0xE4) & (data <= 0xE9)) | ((data == 0xE3) & (after >= 0x81)) | ((data == 0xF0) & (after >= 0xA0))
+    letters = (((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+               | ((data == 0xE1) & ((after <= 0x81) | (after == 0x9E) | (after == 0x9F))))
+    return dense, letters
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive bounds, 0 where they are equal."""
     total = np.zeros(len(values) + 1, dtype=np.int64)

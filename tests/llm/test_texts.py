@@ -50,6 +50,19 @@ def test_line_cleaning_measures_and_verdicts(spark, odd_texts):
     assert not found[8]["kept"] and not found[9]["kept"] and found[0]["clean_text"] == ""
 
 
+def test_line_cleaning_keeps_sentences_without_spaces(spark):
+    # invented lines
+    lines = [f"第{i}天我們沿著河邊走了很久{end}" for i, end in enumerate("。！？”’…" * 4)]
+    thai = "วันนี้อากาศดีมากเราจึงเดินเล่นริมแม่น้ำ"
+    texts = ["\n".join(lines), "\n".join(["好。", "真的！", "是嗎？", *lines]), "\n".join([*lines, "首頁"]),
+             "".join(lines), "\n".join(thai + str(i) for i in range(9)), "好。"]
+    rows = [(i, text, 1, "other") for i, text in enumerate(texts)]
+    found = {r["doc_id"]: r for r in quality.clean_by_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[i]["kept"] for i in range(6)] == [True] * 5 + [False]
+    assert [found[i]["n_failed_lines"] for i in range(6)] == [0, 0, 1, 0, 0, 0]
+    assert found[0]["clean_text"] == found[2]["clean_text"] == texts[0]
+
+
 def test_line_cleaning_of_an_empty_table(spark):
     assert quality.clean_by_lines(spark.createDataFrame([], DOCS)).count() == 0
 
