@@ -82,6 +82,20 @@ def test_repeated_units_keep_the_first_and_give_offsets(spark):
     assert passages.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_passages_of_short_sentences_and_text_without_spaces(spark):
+    # invented texts
+    short = "Wait!! Who? Me. Not you. Yes! Go on. Stop."
+    chinese, thai = "昨天下午我們一起去了河邊的公園。那裡有很多人在放風箏！", "วันนี้อากาศดีมากเราจึงเดินเล่นริมแม่น้ำ"
+    texts = [f"Here it all begins. {short} Then something else follows it.", f"One. Two. {short} Three.",
+             f"前言。{chinese}", f"{chinese}另外一句。", thai, f"{thai}\nnew", "No. " * 5, "No. " * 7, "Me. Not"]
+    found = {r["doc_id"]: r for r in passages.remove_repeats(documents(spark, texts)).collect()}
+    left = [found[i]["text"].strip() for i in range(len(texts))]
+    assert left == [texts[0], "One. Two. Three.", texts[2], "另外一句。", thai, "new", texts[6].strip(), "", "Me. Not"]
+    for r in found.values():
+        spans = r["removed"] or []
+        assert all(a["end"] <= b["begin"] for a, b in zip(spans, spans[1:]))
+
+
 @pytest.mark.parametrize("most", [2_000_000, 600])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, most):
     sort, largest = repeats.repeated_starts, []
