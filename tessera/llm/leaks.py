@@ -5,6 +5,9 @@ shingles. It can then miss only a fifth of them, so one of the item's smallest-h
 be present once the sketch holds more than that fifth. Sketch length therefore follows the item's
 size, items of one size sharing one length, and no containing document is overlooked however long
 it is; fixed-length signatures of whole documents lose short items in long texts.
+
+Items under five words are found by their whole word sequence. In scripts written without spaces
+each character counts as a word.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.selection import without
-from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps
+from tessera.llm.words import encode_words, hash_strings, shingle_hashes, steps, sums, text_bytes, unspaced_chars
 from tessera.session import cut_lineage, read_table, shared_value
 
 SHINGLE_WORDS = 5
@@ -30,20 +33,33 @@ FILTER_BITS = 22
 #: Punctuation ignored at either end of a word.
 EDGES = ".,;:!?\"'()[]"
 
+#: Characters that count as words, and the punctuation between them.
+UNSPACED = ("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\U00020000-\U0003ffff])")
+MARKS = "[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65“”‘’…]"
+
 SCHEMA = "doc_id long, item_id long, n_shared long, n_shingles long, containment double"
 
 
-def text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Five-word shingle hashes of the texts, with case and edge punctuation ignored."""
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of the texts, with case and edge punctuation ignored, and the bounds of each text."""
+    data, bounds = text_bytes(texts)
+    dense, letters = unspaced_chars(data)
+    unspaced = sums(dense | letters, bounds) > 0
+    if unspaced.any():
+        texts, chosen = pc.fill_null(texts.cast(pa.large_string()), ""), pa.array(unspaced)
+        apart = pc.replace_substring_regex(texts.filter(chosen), MARKS, " ")
+        texts = pc.replace_with_mask(texts, chosen, pc.replace_substring_regex(apart, UNSPACED, r" \1 "))
     numbers, bounds, distinct = encode_words(texts, lower=True)
-    return shingle_hashes(hash_strings(pc.ascii_trim(distinct, EDGES))[numbers], bounds, SHINGLE_WORDS)
+    return hash_strings(pc.ascii_trim(distinct, EDGES))[numbers], bounds
 
 
 class ItemIndex:
     """Shingle sets of test items and, per item size, the sketch that every containing text must hit."""
 
     def __init__(self, items: pa.Table, min_containment: float) -> None:
-        hashes, owner = text_shingles(items.column("text").combine_chunks())
+        words, bounds = text_words(items.column("text").combine_chunks())
+        hashes, owner = shingle_hashes(words, bounds, SHINGLE_WORDS)
         self.ids = np.asarray(items.column("item_id"))
         order = np.lexsort((hashes, owner))
         hashes, owner = hashes[order], owner[order]
@@ -59,9 +75,30 @@ class ItemIndex:
         self.sketch, self.sketch_item = self.hashes[sketch][by_hash], owner[sketch][by_hash]
         self.possible = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.possible[self.sketch >> np.uint64(64 - FILTER_BITS)] = True
-
-    def find(self, hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, item and number of shared shingles of every containment."""
+        self.short = {}
+        worded = sums(words != hash_strings(pa.array([""]))[0], bounds) > 0
+        for n in range(1, SHINGLE_WORDS):
+            whole, item = shingle_hashes(words, bounds, n)
+            own = (np.diff(bounds) == n)[item] & worded[item]
+            if own.any():
+                order = np.argsort(whole[own], kind="stable")
+                self.short[n] = whole[own][order], item[own][order]
+                self.sizes[item[own]] = 1
+
+    def find(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and number of shared shingles of every containment; a short item is one shingle."""
+        found = [self.find_long(*shingle_hashes(words, bounds, SHINGLE_WORDS))]
+        for n, (whole, item) in self.short.items():
+            hashes, owner = shingle_hashes(words, bounds, n)
+            low = np.searchsorted(whole, hashes, side="left")
+            hits = np.searchsorted(whole, hashes, side="right") - low
+            at = np.repeat(low, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
+            pairs = np.unique(np.repeat(owner, hits) * len(self.ids) + item[at])
+            found.append((pairs // len(self.ids), pairs % len(self.ids), np.ones(len(pairs), dtype=np.int64)))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def find_long(self, hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for items of five words and more."""
         maybe = np.flatnonzero(self.possible[hashes >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.sketch, hashes[maybe], side="left")
         hits = np.searchsorted(self.sketch, hashes[maybe], side="right") - low
@@ -82,7 +119,8 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
     """Every pair of a document (doc_id, text) and a test item (item_id, text) that it contains.
 
     Returns doc_id, item_id, the shared and total distinct shingles of the item, and their ratio.
-    Texts of fewer than five words (null and empty ones too) have no shingles and match nothing.
+    An item of one to four words is contained where its words follow each other, and counts as one
+    shingle. Null and empty texts, and items of punctuation only, match nothing.
     Repeated rows on either side give repeated pairs. The items go to every task, in as many
     passes over the documents as their total length asks; documents are never shuffled.
     """
@@ -98,7 +136,7 @@ def contained_items(docs: DataFrame, items: DataFrame, min_containment: float =
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             known = index()
             for batch in steps(batches):
-                texts, at, shared = known.find(*text_shingles(batch.column("text")))
+                texts, at, shared = known.find(*text_words(batch.column("text")))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").cast(pa.int64()).take(pa.array(texts)),
                      pa.array(known.ids[at], pa.int64()), pa.array(shared, pa.int64()),

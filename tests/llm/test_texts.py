@@ -78,14 +78,30 @@ def test_contained_items_match_brute_force(spark):
     found = leaks.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
                                   spark.createDataFrame(items, "item_id long, text string"))
 
-    def shingles(text):
+    def shingles(text, n):
         tokens = [w.strip(leaks.EDGES).lower() for w in words(text)]
-        return {tuple(tokens[i:i + 5]) for i in range(len(tokens) - 4)}
-
-    expected = sorted((d, i, len(shingles(x) & shingles(q)), len(shingles(q))) for d, x in docs for i, q in items
-                      if shingles(q) and len(shingles(x) & shingles(q)) >= 0.8 * len(shingles(q)))
+        return {tuple(tokens[i:i + n]) for i in range(len(tokens) - n + 1)}
+
+    expected = []
+    for i, q in items:
+        n = min(len(words(q)), 5)
+        for d, x in docs if n else []:
+            shared, size = len(shingles(x, n) & shingles(q, n)), len(shingles(q, n))
+            if shared >= 0.8 * size:
+                expected.append((d, i, shared, size))
+    expected.sort()
     assert sorted((r[0], r[1], r[2], r[3]) for r in found.collect()) == expected
-    assert {d for d, *_ in expected} == {1, 2, 5}
+    assert {d for d, *_ in expected} == {1, 2, 5, 8}
+
+
+def test_contained_items_without_spaces(spark):
+    # invented questions
+    items = [(1, "哪一條河流經過這座城市？"), (2, "แม่น้ำสายใดไหลผ่านเมืองนี้"), (3, "河流"), (4, "?!"), (5, "Who won?")]
+    docs = [(1, "題目：哪一條河流經過這座城市?答案在後面。"), (2, "ก่อนแม่น้ำสายใดไหลผ่านเมืองนี้หลัง"), (3, "這座城市沒有河。"),
+            (4, "Tell me who won, please ?!"), (5, "who has won")]
+    found = leaks.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (1, 3), (2, 2), (4, 5)]
 
 
 def test_contained_items_without_items_or_documents(spark):
