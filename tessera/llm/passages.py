@@ -130,7 +130,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of ``documents`` that lost repeated units: what went, from where, and the text left."""
+    """Every row of ``documents`` without its repeated units: what went, from where, and the text left."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return (remove_repeats(docs).where(F.col("removed").isNotNull())
-            .select("doc_id", F.size("removed").cast("long").alias("n_removed"), "removed", "text"))
+    n_removed = F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long")
+    return remove_repeats(docs).select("doc_id", n_removed.alias("n_removed"), "removed", "text")

@@ -96,6 +96,14 @@ def test_repeated_passages_of_short_sentences_and_text_without_spaces(spark):
         assert all(a["end"] <= b["begin"] for a, b in zip(spans, spans[1:]))
 
 
+def test_documents_without_repeats_stay_in_the_result(spark, tmp_path):
+    line = "This sentence has quite enough words."
+    texts = [line, "Nothing here was ever said before.", line, None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: (r["n_removed"], r["text"]) for r in passages.document_repeats(spark, str(tmp_path)).collect()}
+    assert found == {0: (0, texts[0]), 1: (0, texts[1]), 2: (1, ""), 3: (0, None)}
+
+
 @pytest.mark.parametrize("most", [2_000_000, 600])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, most):
     sort, largest = repeats.repeated_starts, []
