@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,22 @@ def test_licences_in_any_spelling(spark):
         (8, 0, "CC-BY-NC-4.0")]
 
 
+def test_full_licences_alone_and_inside_documents(spark):
+    # invented documents around real licence texts
+    known = {r["licence"]: r["text"] for r in licences.known_licences(spark).collect() if len(r["text"]) > 1000}
+    bsd, apache = known["BSD-3-Clause"], known["Apache-2.0"]
+    rewrapped = "\n\n".join(textwrap.fill(" ".join(part.split()), 60) for part in re.split(r"\n\s*\n", apache.strip()))
+    lines = textwrap.fill(" ".join(licences.MIT_TERMS.split()), 70)
+    docs = [(1, apache), (2, f"About this.\n\nCopyright (c) 2020, Somebody\n\n{bsd}\n\nThe end."), (3, rewrapped),
+            (4, f"Manual\n\n{lines}\n\nThe end."), (5, "Words.\n\n" + bsd.split("\n\n")[0]),
+            (6, f"Manual\n\n{rewrapped}\n\nThe end.")]
+    found = licences.find_licences(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   licences.licence_digests(licences.known_licences(spark))).collect()
+    assert {(r["doc_id"], r["line"], r["paragraph"], r["licence"]) for r in found} == {
+        (1, 0, None, "Apache-2.0"), (2, None, 2, "BSD-3-Clause"), (3, 0, None, "Apache-2.0"),
+        (4, None, 2, "MIT"), (6, None, 2, "Apache-2.0")}
+
+
 def test_language_accuracy_on_held_out_documents(spark):
     found = language.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
