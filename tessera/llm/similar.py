@@ -30,6 +30,10 @@ from tessera.session import cut_lineage, read_table
 COUNTER_BITS = 18
 #: Bins of the histogram that bounds how much two sets can overlap.
 HISTOGRAM_BINS = 32
+#: Bits of a sketch: in each of so many parts of the hash range, one bit of the smallest shingle's hash.
+#: Sets of similarity s differ in (1 - s) / 2 of them. Ten standard deviations more never occur (the
+#: chance is below 1e-13, as for equal hashes of different shingles), but unrelated sets differ in half.
+SKETCH_BITS = 256
 #: Entries of one index list, and shingles of one family, that a task compares at once.
 SETS_PER_PART = 2000
 #: Bits of a shingle's hash that name its index list. Lists that share a name only cost comparisons.
@@ -55,6 +59,12 @@ def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def most_different(percent: int) -> float:
+    """Sketch bits in which sets that link differ at most."""
+    share = (100 - percent) / 200
+    return SKETCH_BITS * share + 10 * (SKETCH_BITS * share * (1 - share)) ** 0.5
+
+
 def shingle_counter(docs: DataFrame, words: int) -> np.ndarray:
     """Occurrences of all shingles of all documents in a fixed number of hash buckets."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +85,8 @@ def shingle_counter(docs: DataFrame, words: int) -> np.ndarray:
 
 def summarise(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: ``n_shingles``, a digest ``same`` of its set, the rarest shingles that any set
-    linked with it must share one of (``prefix``), and a coarse ``histogram`` of all its shingles."""
+    linked with it must share one of (``prefix``), and an ``outline``: a coarse histogram of all its
+    shingles, which bounds overlaps of short texts, and a sketch, which tells long ones apart."""
     counter = docs.sparkSession.sparkContext.broadcast(shingle_counter(docs, words))
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,17 +101,22 @@ def summarise(docs: DataFrame, words: int, percent: int) -> DataFrame:
             bins = np.bincount(owner * HISTOGRAM_BINS + (hashes % np.uint64(HISTOGRAM_BINS)).astype(np.int64),
                                minlength=len(n) * HISTOGRAM_BINS)
             bins = np.minimum(bins, np.iinfo(np.uint16).max).astype(np.uint16).reshape(len(n), -1)
+            # hashes ascend within a text, so the smallest of each part is written last
+            bits = np.zeros(len(n) * SKETCH_BITS, dtype=np.uint8)
+            bits[(owner * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64))[::-1]] = (
+                hashes >> np.uint64(16) & np.uint64(1))[::-1]
+            outlines = np.hstack([bins.view(np.uint8), np.packbits(bits.reshape(-1, SKETCH_BITS), axis=1)])
             lists = (hashes[order][in_prefix] >> np.uint64(64 - LIST_BITS)).astype(np.int64)
             prefixes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
                                                 pa.array(lists))
             same = [xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(same, pa.binary()),
-                 prefixes, pa.array([row.tobytes() for row in bins], pa.binary())],
-                names=["doc_id", "n_shingles", "same", "prefix", "histogram"])
+                 prefixes, pa.array([row.tobytes() for row in outlines], pa.binary())],
+                names=["doc_id", "n_shingles", "same", "prefix", "outline"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        summary, "doc_id long, n_shingles long, same binary, prefix array<long>, histogram binary")
+        summary, "doc_id long, n_shingles long, same binary, prefix array<long>, outline binary")
 
 
 class Forest:
@@ -136,16 +152,16 @@ def in_part_pairs(rows: DataFrame, parts: str) -> DataFrame:
 
 
 def candidate_ties(sets: DataFrame, percent: int) -> DataFrame:
-    """Ties (a, b) that connect all sets (set, n_shingles, prefix, histogram) which may link."""
+    """Ties (a, b) that connect all sets (set, n_shingles, prefix, outline) which may link."""
     entries = sets.select("set", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     near = F.col("n") - F.col("place") >= F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent))
     blocks = cut_lineage(entries.groupBy("shingle").agg(F.count("*").alias("entries"), F.max(near).alias("near"))
                          .where("entries > 1 AND near")
                          .select("shingle", F.ceil(F.col("entries") / SETS_PER_PART).alias("parts")))
     listed = (marked(entries, blocks, "left_semi", "shingle", LIST_BUCKETS).join(blocks, "shingle")
-              .join(sets.select("set", "histogram"), "set"))
+              .join(sets.select("set", "outline"), "set"))
     listed = in_part_pairs(listed, "parts").withColumn("one", F.lit(1))
-    keys = ["shingle", "first", "second"]
+    keys, unlike = ["shingle", "first", "second"], most_different(percent)
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, keys, "one", 200_000):
@@ -155,8 +171,10 @@ def candidate_ties(sets: DataFrame, percent: int) -> DataFrame:
             n, place = np.asarray(table.column("n")), np.asarray(table.column("place"))
             order = np.lexsort((n, group))
             group, n, left, at = group[order], n[order], (n - place)[order], at[order]
-            histogram = np.frombuffer(b"".join(table.column("histogram").to_pylist()), dtype=np.uint16)
-            histogram = histogram.reshape(-1, HISTOGRAM_BINS)[order]
+            outline = np.frombuffer(b"".join(table.column("outline").to_pylist()), dtype=np.uint8)
+            outline = outline.reshape(len(n), -1)[order]
+            histogram = np.ascontiguousarray(outline[:, :2 * HISTOGRAM_BINS]).view(np.uint16)
+            sketch = np.ascontiguousarray(outline[:, 2 * HISTOGRAM_BINS:]).view(np.uint64)
             step, i = 1, np.arange(len(n) - 1)
             while len(i):
                 i = i[i + step < len(n)]
@@ -167,12 +185,13 @@ def candidate_ties(sets: DataFrame, percent: int) -> DataFrame:
                 shared = np.minimum(histogram[a], histogram[a + step]).astype(np.int64)
                 shared[shared == np.iinfo(np.uint16).max] = np.iinfo(np.int32).max
                 a = a[shared.sum(axis=1) >= need]
+                a = a[np.bitwise_count(sketch[a] ^ sketch[a + step]).sum(axis=1) <= unlike]
                 for x, y in np.unique(np.stack([at[a], at[a + step]], axis=1), axis=0).tolist():
                     forest.tie(x, y)
                 step += 1
             yield forest.ties(ids)
 
-    return (listed.select(*keys, "set", "n", "place", "histogram", "one").repartition(*keys)
+    return (listed.select(*keys, "set", "n", "place", "outline", "one").repartition(*keys)
             .sortWithinPartitions(*keys).mapInArrow(tie, "a long, b long"))
 
 
@@ -248,7 +267,8 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     doc_id must be unique.
     """
     summary = cut_lineage(summarise(docs, words, percent))
-    first = summary.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("set"))
+    first = cut_lineage(summary.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("set"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"))  # stored, so that the join can split a digest that very many share
     owned = cut_lineage(summary.select("doc_id", "n_shingles", "same").join(first, "same", "left")
                         .select("doc_id", "n_shingles", F.coalesce("set", "doc_id").alias("set")))
     leading = owned.where("doc_id = set AND n_shingles > 0").select("set")
