@@ -21,7 +21,7 @@ from tessera.session import read_table
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
                "enable javascript", "sign up for our newsletter", "subscribe to our", "lorem ipsum",
                "click here", "share on facebook", "follow us on", "skip to content")
-#: A document needs this many words, and at most this share of them in repeated windows.
+#: A document needs this many words (runs without white space, in any script), and at most this share of them in repeated windows.
 MIN_WORDS = 20
 MAX_REPEATED = 0.3
 WINDOW = 8
@@ -119,7 +119,7 @@ def clean_step(batch: pa.RecordBatch) -> pa.RecordBatch:
     left = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(~failed)])[line_bounds], pa.int32()),
         lines.filter(pa.array(~failed)).cast(pa.string()))
-    base_failed = (word_counts(n_words, data, byte_bounds) < MIN_WORDS) | (repeated > MAX_REPEATED * n_words)
+    base_failed = (n_words < MIN_WORDS) | (repeated > MAX_REPEATED * n_words)
     kept = ~base_failed & (lost <= MAX_LOST * word_chars)
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id").cast(pa.int64())]
@@ -147,4 +147,4 @@ def clean_by_lines(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-first verdict on every row of ``documents``."""
-    return clean_by_lines(read_table(spark, tables_dir, "documents")).drop("clean_text")
+    return clean_by_lines(read_table(spark, tables_dir, "documents"))

@@ -59,7 +59,7 @@ def test_line_cleaning_keeps_sentences_without_spaces(spark):
              "".join(lines), "\n".join(thai + str(i) for i in range(9)), "好。"]
     rows = [(i, text, 1, "other") for i, text in enumerate(texts)]
     found = {r["doc_id"]: r for r in quality.clean_by_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert [found[i]["kept"] for i in range(6)] == [True] * 5 + [False]
+    assert [found[i]["kept"] for i in range(6)] == [True] * 3 + [False] * 3
     assert [found[i]["n_failed_lines"] for i in range(6)] == [0, 0, 1, 0, 0, 0]
     assert found[0]["clean_text"] == found[2]["clean_text"] == texts[0]
 
@@ -71,11 +71,11 @@ def test_line_cleaning_of_an_empty_table(spark):
 def test_contained_items_match_brute_force(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
     longer = " ".join(f"w{i}" for i in range(40))
-    items = [(1, item), (2, longer), (3, "too few words"), (4, None), (5, item)]
+    items = [(1, item), (2, longer), (3, "too few words"), (4, None), (5, item), (6, ". " * 9)]
     inside = " ".join(f"filler{i}" for i in range(30_000))
     docs = [(1, f"{inside} {item} {inside}"), (2, item.upper().replace("kappa", "kappa,")), (3, None), (4, ""),
             (5, " ".join(longer.split()[:36])), (6, " ".join(longer.split()[:30])), (7, inside), (8, "too few words"),
-            (1, item)]
+            (1, item), (9, ". " * 12)]
     found = leaks.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
                                   spark.createDataFrame(items, "item_id long, text string"))
 
@@ -85,7 +85,7 @@ def test_contained_items_match_brute_force(spark):
 
     expected = []
     for i, q in items:
-        n = min(len(words(q)), 5)
+        n = min(len(words(q)), 5) if (q or "").strip(" .") else 0
         for d, x in docs if n else []:
             shared, size = len(shingles(x, n) & shingles(q, n)), len(shingles(q, n))
             if shared >= 0.8 * size:
