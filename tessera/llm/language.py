@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.words import encode_words, mix, steps
+from tessera.llm.words import encode_words, mix, steps, sums
 from tessera.session import read_table
 
 #: Trigrams are counted in this many hash buckets (2 to this power).
@@ -92,36 +92,36 @@ def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS
     return languages, np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * (1 << BUCKET_BITS)))
 
 
-def mixture(likelihood: np.ndarray, bounds: np.ndarray, allowed: np.ndarray,
+def mixture(likelihood: np.ndarray, times: np.ndarray, bounds: np.ndarray, allowed: np.ndarray,
             em_steps: int = EM_STEPS) -> tuple[np.ndarray, np.ndarray]:
     """Language proportions of each document, and its log likelihood under them.
 
-    ``likelihood`` has a row per word (scaled so that its largest value is 1), ``allowed`` the
-    languages that each document may use.
+    ``likelihood`` has a row per distinct word of a document (scaled so that its largest value is 1),
+    ``times`` says how often the word stands there, ``allowed`` which languages each document may use.
     """
-    n = np.maximum(np.diff(bounds), 1)[:, None]
+    n = np.maximum(sums(times, bounds), 1)[:, None]
     owner = np.repeat(np.arange(len(allowed)), np.diff(bounds))
     shares = allowed / allowed.sum(axis=1, keepdims=True)
     for _ in range(em_steps):
         parts = likelihood * shares[owner]
-        parts /= np.maximum(parts.sum(axis=1, keepdims=True), 1e-300)
+        parts *= (times / np.maximum(parts.sum(axis=1), 1e-300))[:, None]
         shares = np.stack([np.bincount(owner, parts[:, k], len(allowed)) for k in range(parts.shape[1])], axis=1) / n
         shares = np.where(allowed, np.maximum(shares, 1e-6), 0)
         shares /= shares.sum(axis=1, keepdims=True)
     fit = np.log(np.maximum((likelihood * shares[owner]).sum(axis=1), 1e-300))
-    return shares, np.bincount(owner, fit, len(allowed))
+    return shares, np.bincount(owner, times * fit, len(allowed))
 
 
-def choose_languages(likelihood: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def choose_languages(likelihood: np.ndarray, times: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Proportions under the language set of largest penalised likelihood, per document.
 
-    Languages join in order of their share in the mixture of all; each costs half the logarithm
+    Languages join in order of their share in the mixture of all (equal ones by name); each costs half the logarithm
     of the number of words, and one that does not earn it ends the search for that document.
     """
     documents, languages = len(bounds) - 1, likelihood.shape[1]
-    shares, _ = mixture(likelihood, bounds, np.ones((documents, languages), dtype=bool))
+    shares, _ = mixture(likelihood, times, bounds, np.ones((documents, languages), dtype=bool))
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
-    penalty = 0.5 * np.log(np.maximum(np.diff(bounds), 2))
+    penalty = 0.5 * np.log(np.maximum(sums(times, bounds), 2))
     best, best_fit = np.zeros((documents, languages)), np.full(documents, -np.inf)
     open_ = np.flatnonzero(np.diff(bounds) > 0)
     for size in range(1, languages + 1):
@@ -130,7 +130,7 @@ def choose_languages(likelihood: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         lengths = np.diff(bounds)[open_]
         own = np.concatenate([[0], np.cumsum(lengths)])
         words = np.arange(own[-1]) + np.repeat(bounds[open_] - own[:-1], lengths)
-        tried, fit = mixture(likelihood[words], own, rank[open_] < size, EM_STEPS if size > 1 else 1)
+        tried, fit = mixture(likelihood[words], times[words], own, rank[open_] < size, EM_STEPS if size > 1 else 1)
         fit -= size * penalty[open_]
         better = fit > best_fit[open_]
         best[open_[better]], best_fit[open_[better]] = tried[better], fit[better]
@@ -157,7 +157,10 @@ def identify_languages(docs: DataFrame, languages: list[str], model: np.ndarray,
                 trigrams, word_bounds = word_trigrams(distinct)
                 logs = np.add.reduceat(known.value[trigrams], word_bounds[:-1], axis=0)
                 likelihood = np.exp(logs - logs.max(axis=1, keepdims=True))
-                shares = choose_languages(likelihood[numbers], bounds)
+                owner = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+                pairs, times = np.unique(owner * len(distinct) + numbers, return_counts=True)
+                bounds = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * len(distinct))
+                shares = choose_languages(likelihood[pairs % len(distinct)], times, bounds)
             shares[~lettered] = 0
             top = shares.argmax(axis=1) if languages else np.zeros(batch.num_rows, dtype=int)
             chosen = [sorted(((languages[k], float(row[k])) for k in np.flatnonzero(row > 1e-3)), key=lambda x: -x[1])

@@ -60,6 +60,8 @@ class ItemIndex:
     def __init__(self, items: pa.Table, min_containment: float) -> None:
         words, bounds = text_words(items.column("text").combine_chunks())
         hashes, owner = shingle_hashes(words, bounds, SHINGLE_WORDS)
+        worded = sums(words != hash_strings(pa.array([""]))[0], bounds) > 0
+        hashes, owner = hashes[worded[owner]], owner[worded[owner]]
         self.ids = np.asarray(items.column("item_id"))
         order = np.lexsort((hashes, owner))
         hashes, owner = hashes[order], owner[order]
@@ -76,7 +78,6 @@ class ItemIndex:
         self.possible = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.possible[self.sketch >> np.uint64(64 - FILTER_BITS)] = True
         self.short = {}
-        worded = sums(words != hash_strings(pa.array([""]))[0], bounds) > 0
         for n in range(1, SHINGLE_WORDS):
             whole, item = shingle_hashes(words, bounds, n)
             own = (np.diff(bounds) == n)[item] & worded[item]

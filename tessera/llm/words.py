@@ -18,7 +18,7 @@ import xxhash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Characters of text that one step works on; a longer text forms a step of its own.
-STEP_CHARS = 4_000_000
+STEP_CHARS = 2_000_000
 
 
 def text_steps(batch: pa.RecordBatch, step_chars: int = STEP_CHARS) -> Iterator[pa.RecordBatch]:
@@ -34,10 +34,12 @@ def text_steps(batch: pa.RecordBatch, step_chars: int = STEP_CHARS) -> Iterator[
 
 
 def steps(batches: Iterable[pa.RecordBatch], step_chars: int = STEP_CHARS) -> Iterator[pa.RecordBatch]:
-    """``text_steps`` of every non-empty batch."""
+    """``text_steps`` of every non-empty batch. Memory that Arrow keeps for later goes back in between,
+    as workers live on after their task."""
     for batch in batches:
         if batch.num_rows:
             yield from text_steps(batch, step_chars)
+            pa.default_memory_pool().release_unused()
 
 
 def encode_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -264,5 +264,6 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     found = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(found) == set(range(12)) | {18, 19}
     assert all(found[i]["text"] == clean[i] and found[i]["lang"] == "en" for i in range(12))
+    assert all(r["position"] == 0.5 and 0 <= r["training_position"] <= 1 for r in found.values())
     assert line in found[18]["text"] and line not in found[19]["text"]
     assert hashlib.sha256(found[18]["text"].encode()).digest() == hashlib.sha256(texts[18].encode()).digest()
