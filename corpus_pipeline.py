@@ -37,8 +37,10 @@ def without_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines and sentences that an earlier one holds; those with no word left go."""
-    return (passages.remove_repeats(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    whole = docs.select(F.struct(*docs.drop("text").columns).alias("document"), "doc_id", "text")
+    return (passages.remove_repeats(whole).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+            .select(*[new.get(name, F.col("document")[name]).alias(name) for name in docs.columns]))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +49,16 @@ def without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the mix takes, sorted by when training first reaches them."""
-    plan = mixing.mix_documents(docs).where("taken > 0").select("doc_id", "taken", "position", "positions")
-    return docs.drop("taken", "position", "positions").join(plan, "doc_id").sort("position", "doc_id")
+    """Documents that the mix takes, sorted by when training first reaches them.
+
+    ``position``, ``positions`` and ``taken`` come along, or ``training_position`` and so on where the
+    documents have such a column. Rows that share a doc_id get the same, earliest place.
+    """
+    names = {name: f"training_{name}" if name in docs.columns else name for name in ("position", "positions", "taken")}
+    plan = (mixing.mix_documents(docs).where("taken > 0").groupBy("doc_id")
+            .agg(F.min(F.struct(*[F.col(name).alias(new) for name, new in names.items()])).alias("place"))
+            .select("doc_id", "place.*"))
+    return docs.join(plan, "doc_id").sort(names["position"], "doc_id")
 
 
 STAGES = [
