@@ -83,9 +83,14 @@ def range_cutoffs(df: DataFrame, cutoffs: Iterable[tuple[str, float | None, floa
     return df.where(range_condition(cutoffs))
 
 
+def in_city(box: Mapping[str, tuple[float, float]] = CITY_BOX) -> Column:
+    """Whether a row lies strictly inside a latitude/longitude box."""
+    return range_condition([(c, lo, hi) for c, (lo, hi) in box.items()])
+
+
 def bounding_box(df: DataFrame, box: Mapping[str, tuple[float, float]] = CITY_BOX) -> DataFrame:
     """Keep rows strictly inside a latitude/longitude box."""
-    return range_cutoffs(df, [(c, lo, hi) for c, (lo, hi) in box.items()])
+    return df.where(in_city(box))
 
 
 def drop_missing(df: DataFrame, cols: Iterable[str]) -> DataFrame:

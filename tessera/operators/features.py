@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cleaning as c
 from tessera.operators.quantiles import exact_quantiles
+from tessera.session import cut_lineage
 
 MODEL_FEATURES = ["latitude", "longitude", "property_code", "bedrooms", "beds",
                   "guests_included", "reviews"]
@@ -80,16 +81,20 @@ def model_frame(listings_split: DataFrame) -> DataFrame:
     The imputation and encoding are fitted before the box filter, on training rows only.
     """
     rows = usable_rows(listings_split)
-    fill = review_imputation(rows).first()["fill_value"]
-    enc = target_encoding(rows)
+    return c.bounding_box(encoded(rows, review_imputation(rows), cut_lineage(target_encoding(rows))))
+
+
+def encoded(rows: DataFrame, imputation: DataFrame, enc: DataFrame) -> DataFrame:
+    """The columns of the model frame, with the fill value of ``review_imputation`` and the codes of
+    ``target_encoding`` put in."""
+    fill = imputation.first()["fill_value"]
     default = enc.where(F.col("is_default")).first()["code"]
     codes = enc.where(~F.col("is_default")).select("property_type", F.col("code").alias("_code"))
     out = rows.join(codes, "property_type", "left")
-    out = out.select("listing_id", "split", F.col("price").cast("double").alias("price"), "latitude",
-                     "longitude", F.coalesce(F.col("_code"), F.lit(default).cast("double")).alias("property_code"),
-                     "bedrooms", "beds", "guests_included",
-                     F.coalesce(F.col("review_scores_rating"), F.lit(fill).cast("double")).alias("reviews"))
-    return c.bounding_box(out)
+    return out.select("listing_id", "split", F.col("price").cast("double").alias("price"), "latitude",
+                      "longitude", F.coalesce(F.col("_code"), F.lit(default).cast("double")).alias("property_code"),
+                      "bedrooms", "beds", "guests_included",
+                      F.coalesce(F.col("review_scores_rating"), F.lit(fill).cast("double")).alias("reviews"))
 
 
 def standardization(frame: DataFrame, features: Sequence[str] = MODEL_FEATURES, ddof: int = 0) -> DataFrame:
@@ -103,10 +108,11 @@ def standardization(frame: DataFrame, features: Sequence[str] = MODEL_FEATURES,
         F.col(f"s{i}").alias("std")) for i, f in enumerate(features)])))
 
 
-def feature_vectors(frame: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+def feature_vectors(frame: DataFrame, features: Sequence[str] = MODEL_FEATURES, scaling: DataFrame | None = None) -> DataFrame:
     """Label, raw feature array and the array scaled with training means and population
-    standard deviations (``x − mean`` when the deviation is 0)."""
-    stats = {r.feature: (r["mean"], r["std"]) for r in standardization(frame, features).collect()}
+    standard deviations (``x − mean`` when the deviation is 0), those of ``frame`` or of ``scaling``."""
+    scaling = standardization(frame, features) if scaling is None else scaling
+    stats = {r.feature: (r["mean"], r["std"]) for r in scaling.collect()}
     raw = [F.col(f).cast("double") for f in features]
     scaled = []
     for f, x in zip(features, raw):

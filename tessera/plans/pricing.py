@@ -17,6 +17,8 @@ from tessera.operators import features as fe
 from tessera.operators import level_trees as lt
 from tessera.operators import models as mo
 from tessera.operators import trees as tr
+from tessera.operators.cleaning import in_city
+from tessera.operators.model_store import load_models, save_models
 from tessera.plans.listings import listings
 from tessera.session import cut_lineage, fresh_dir
 
@@ -289,11 +291,11 @@ def kernel_ridge_price_model(spark: SparkSession, tables_dir: str, gamma: float
 # --- the whole job ---------------------------------------------------------------------
 
 
-def fitted_models(vecs: DataFrame) -> tuple[dict, tr.TreeModel]:
+def fitted_models(vecs: DataFrame) -> tuple[dict, dict]:
     """Tune and fit every model on the training rows of ``vecs``.
 
     Returns per model a function that adds ``prediction`` to feature rows (null where a feature is
-    missing), and the boosted model.
+    missing), and the models of ``CHOSEN``.
     """
     known = complete(vecs)
     train = known.where("split = 'train'")
@@ -306,8 +308,7 @@ def fitted_models(vecs: DataFrame) -> tuple[dict, tr.TreeModel]:
     _, _, boosted = tuned_boosting(train)
     centres = mo.nystrom_centres(train, "raw_features", KERNEL_CENTRES)
     coef = mo.kernel_ridge_fit(train, "raw_features", KERNEL_GAMMA, KERNEL_ALPHA, centres)
-    _, _, _, by_svr = _svr(known, SVR_GAMMAS, SVR_CS, 5, SVR_FEATURES, SVR_ROUNDS)
-    by_svr = cut_lineage(by_svr.select("listing_id", "split", "prediction").dropDuplicates(["listing_id", "split"]))
+    by_svr = _svr(known, SVR_GAMMAS, SVR_CS, 5, SVR_FEATURES, SVR_ROUNDS)[-1]
 
     def where_complete(predict):
         return lambda df: predict(complete(df)).unionByName(
@@ -321,8 +322,8 @@ def fitted_models(vecs: DataFrame) -> tuple[dict, tr.TreeModel]:
         "random_forest": lambda df: tr.with_prediction(df, forest),
         "gradient_boosting": lambda df: tr.with_prediction(df, boosted),
         "kernel_ridge": where_complete(lambda df: mo.kernel_predict(df, "raw_features", centres, coef, KERNEL_GAMMA)),
-        "rbf_svr": lambda df: df.join(by_svr, ["listing_id", "split"], "left"),
-    }, boosted
+        "rbf_svr": lambda df: tr.with_prediction(df, by_svr, "features"),
+    }, {"tree_tuned": tree, "gradient_boosting": boosted, "rbf_svr": by_svr}
 
 
 PREDICTION_MODELS = ["lasso", "tree_tuned", "random_forest", "gradient_boosting", "rbf_svr", "kernel_ridge"]
@@ -341,11 +342,12 @@ def price_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_model_training_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split, prepare, tune and fit every model, score them on train and test, and write the
-    split tables, the leaderboard and the boosting importances below ``out_dir``."""
+    split tables, the leaderboard, the boosting importances and the chosen models below ``out_dir``."""
     out = out_dir or fresh_dir(spark, "price_models")
     write_split(split_listings(spark, tables_dir), out)
     vecs = cut_lineage(price_feature_vectors(spark, tables_dir))
-    models, boosted = fitted_models(vecs)
+    models, chosen_models = fitted_models(vecs)
+    save_models(spark, os.path.join(out, "models"), chosen_models, preparation(spark, tables_dir))
     rows = []
     for name, predict in models.items():
         scores = {r["split"]: r for r in mo.regression_scores(predict(vecs), by=["split"]).collect()}
@@ -357,11 +359,49 @@ def price_model_training_job(spark: SparkSession, tables_dir: str, out_dir: str
     board = spark.createDataFrame(rows, "model string, train_r2 double, test_r2 double, train_mse double, "
                                         "test_mse double, train_rmse double, test_rmse double")
     board.write.mode("overwrite").parquet(os.path.join(out, "leaderboard"))
-    spark.createDataFrame(boosted.importances(fe.MODEL_FEATURES), IMPORTANCE_SCHEMA).write.mode("overwrite").parquet(
+    spark.createDataFrame(chosen_models["gradient_boosting"].importances(fe.MODEL_FEATURES), IMPORTANCE_SCHEMA).write.mode("overwrite").parquet(
         os.path.join(out, "boosting_importance"))
     return spark.read.parquet(os.path.join(out, "leaderboard"))
 
 
+def preparation(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """What the features of the price models were prepared with, as small tables."""
+    rows = fe.usable_rows(split_listings(spark, tables_dir))
+    imputation, encoding = fe.review_imputation(rows), cut_lineage(fe.target_encoding(rows))
+    return {"imputation": imputation, "encoding": encoding,
+            "scaling": fe.standardization(fe.encoded(rows, imputation, encoding).where(in_city()))}
+
+
+def save_chosen_models(spark: SparkSession, tables_dir: str, models_dir: str) -> None:
+    """Tune the models of ``CHOSEN`` on the priced training listings and save them below ``models_dir``."""
+    known = model_rows(spark, tables_dir)
+    train = known.where("split = 'train'")
+    save_models(spark, models_dir, {
+        "tree_tuned": tuned_tree(train)[2], "gradient_boosting": tuned_boosting(train)[2],
+        "rbf_svr": _svr(known, SVR_GAMMAS, SVR_CS, 5, SVR_FEATURES, SVR_ROUNDS)[-1]}, preparation(spark, tables_dir))
+
+
+def unpriced_listing_estimates(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Price estimates for every listing without a price: one per chosen model, and their mean.
+
+    The models come from ``models_dir``, where ``price_model_training_job`` keeps them (its folder
+    ``models``); without a folder they are trained and saved first. A listing outside the city or without
+    bedrooms, beds or included guests gets no estimate.
+    """
+    if models_dir is None:
+        models_dir = fresh_dir(spark, "models")
+        save_chosen_models(spark, tables_dir, models_dir)
+    models, prepared = load_models(spark, models_dir)
+    rows = fe.encoded(split_listings(spark, tables_dir).where("price IS NULL"), prepared["imputation"], prepared["encoding"])
+    # without coordinates in the city there is no complete feature vector, so no prediction
+    rows = rows.withColumn("latitude", F.when(in_city(), F.col("latitude")))
+    found = fe.feature_vectors(rows, scaling=prepared["scaling"])
+    for name in CHOSEN:
+        column = "features" if name == "rbf_svr" else "raw_features"
+        found = tr.with_prediction(found, models[name], column).withColumnRenamed("prediction", name)
+    return found.select("listing_id", *CHOSEN, (sum(map(F.col, CHOSEN[1:]), F.col(CHOSEN[0])) / len(CHOSEN)).alias("estimate"))
+
+
 # DuckDB statements stating what the preparation queries return.
 _SPLIT = """(SELECT *, CASE WHEN CAST(('0x' || substr(md5('0:' || CAST(listing_id AS VARCHAR)), 1, 8)) AS BIGINT)
                           / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS split FROM listings)"""
@@ -422,9 +462,7 @@ def _svr(vecs, gammas, cs, folds, width, rounds):
     scores = svr.heldout_r2(train, weights, medians, maps, grid)
     best = max(scores, key=lambda key: (scores[key], -key[1], -key[0]))
     refit = grid.models.index((best[0], best[1], folds))
-    pred = svr.svr_predict(vecs, weights, medians, maps, grid, [refit]).withColumnRenamed(
-        f"prediction_{refit}", "prediction")
-    return grid, scores, best, pred
+    return scores, best, svr.SvrModel(weights[refit], float(medians[folds]), *maps[best[0]])
 
 
 def rbf_svr_grid(spark: SparkSession, tables_dir: str, gammas=None, cs=None, folds: int = 5,
@@ -432,7 +470,9 @@ def rbf_svr_grid(spark: SparkSession, tables_dir: str, gammas=None, cs=None, fol
     """Cross-validated (C, γ) grid of ε-insensitive RBF regression on scaled features, with
     the kernel approximated by ``width`` random Fourier features."""
     gammas, cs = gammas or SVR_GAMMAS, cs or SVR_CS
-    grid, scores, best, pred = _svr(model_rows(spark, tables_dir), gammas, cs, folds, width, rounds)
+    vecs = model_rows(spark, tables_dir)
+    scores, best, model = _svr(vecs, gammas, cs, folds, width, rounds)
+    pred = tr.with_prediction(vecs, model, "features")
     split_scores = {r["split"]: r["r2"] for r in mo.regression_scores(pred, by=["split"]).collect()}
     rows = []
     for (g, c), v in sorted(scores.items()):

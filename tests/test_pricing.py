@@ -1,9 +1,13 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tessera.operators import models as mo
+from tessera.operators.model_store import load_models, save_models
 from tessera.plans import pricing as P
 
+from conftest import data_dir
 from oracle import assert_same
 
 CASES = ["price_train_test_split", "review_score_imputation", "property_type_target_encoding",
@@ -81,6 +85,48 @@ def test_svr_fits_smooth_function_and_ignores_partitioning(spark):
     scores = svr.heldout_r2(df, w1, m1, maps, grid)
     assert scores[(0, 0)] > 0.95
     refit = grid.models.index((0, 0, 3))
-    p1 = svr.svr_predict(df, w1, m1, maps, grid, [refit]).select(f"prediction_{refit}").toPandas().iloc[:, 0]
-    p4 = svr.svr_predict(df, w4, m4, maps, grid, [refit]).select(f"prediction_{refit}").toPandas().iloc[:, 0]
-    assert np.max(np.abs(p1.to_numpy() - p4.to_numpy())) < 0.05
+    p1, p4 = (svr.SvrModel(w[refit], m[3], *maps[0]).predict(x) for w, m in ((w1, m1), (w4, m4)))
+    assert np.max(np.abs(p1 - p4)) < 0.05
+
+
+@pytest.fixture(scope="module")
+def saved_models(spark, tmp_path_factory):
+    """Quickly tuned models of the sf0.01 listings, with their folder."""
+    tables, folder = data_dir("sf0.01"), str(tmp_path_factory.mktemp("models"))
+    known = P.model_rows(spark, tables)
+    train = known.where("split = 'train'")
+    models = {"tree_tuned": P.tuned_tree(train, [1, 2, 3], 3)[2], "gradient_boosting": P.tuned_boosting(train, [5, 9], [0.1], 3)[2],
+              "rbf_svr": P._svr(known, [0.1], [1.0], 3, 20, 5)[-1]}
+    save_models(spark, folder, models, P.preparation(spark, tables))
+    return models, known, folder
+
+
+def test_saved_models_predict_as_before(spark, saved_models):
+    models, known, folder = saved_models
+    loaded, _ = load_models(spark, folder)
+    x = np.array([r["raw_features"] for r in known.collect()], dtype=float)
+    assert loaded.keys() == models.keys()
+    assert all(np.array_equal(loaded[name].predict(x), models[name].predict(x)) for name in models)
+
+
+def test_estimates_of_unpriced_listings(spark, saved_models, tmp_path):
+    _, known, folder = saved_models
+    tables = data_dir("sf0.01")
+    found = P.unpriced_listing_estimates(spark, tables, folder).toPandas()
+    listings = spark.read.parquet(f"{tables}/listings.parquet")
+    unpriced = listings.where("price IS NULL").toPandas()
+    assert sorted(found["listing_id"]) == sorted(unpriced["listing_id"]) and len(found)
+    low, high = known.where("split = 'train'").selectExpr("min(label)", "max(label)").first()
+    assert found["tree_tuned"].dropna().between(low, high).all()
+    assert np.allclose(found["estimate"], found[P.CHOSEN].mean(axis=1, skipna=False), equal_nan=True)
+    bare = unpriced[["bedrooms", "beds", "guests_included"]].isna().any(axis=1) | ~(
+        unpriced["latitude"].between(39, 41, "neither") & unpriced["longitude"].between(-4, -2, "neither"))
+    assert set(found["listing_id"][found["estimate"].isna()]) == set(unpriced["listing_id"][bare])
+    # more unpriced rows, one of them with an unknown type and no rating, leave the others as they are
+    more = listings.where("price IS NULL").withColumns({
+        "listing_id": F.col("listing_id") + 10**9, "property_type": F.lit("Lighthouse"),
+        "review_scores_rating": F.lit(None).cast("double")})
+    listings.unionByName(more).write.parquet(str(tmp_path / "listings.parquet"))
+    again = P.unpriced_listing_estimates(spark, str(tmp_path), folder).toPandas().set_index("listing_id")
+    assert len(again) == 2 * len(found) and again["estimate"].isna().sum() == 2 * bare.sum()
+    assert again.loc[again.index < 10**9].sort_index().equals(found.set_index("listing_id").sort_index())
