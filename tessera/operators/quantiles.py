@@ -1,23 +1,26 @@
-"""Exact quantiles by distributed order statistics, in bounded memory per task.
+"""Exact quantiles and ranks of groups of any size, in bounded memory per task.
 
 Built-in exact percentiles keep every distinct value of a group in one aggregation buffer,
-which fails for a large group of a high-cardinality column. Here the values are
-range-partitioned by (group, value) into balanced partitions and stored (a reliable
-checkpoint, so partition boundaries stay fixed under retries); rows are counted per
-(partition, group), global ranks follow from those small counts, and only the two order
-statistics around each target rank are picked out. Quantiles use linear interpolation at
-position (n − 1)·p of the sorted values.
+which fails for a large group of a high-cardinality column. Quantiles are found by counting
+instead, in a few passes that leave the values where they are, with linear interpolation at
+position (n − 1)·p of the sorted values. Ranks of all values need them sorted, which many
+tasks share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
+#: Steps that a range is counted by in one pass.
+BUCKETS = 4096
+MAX_DOUBLE = 1.7976931348623157e308
+
 
 def ranked_values(df: DataFrame, keys: Sequence[str], value: str,
                   partitions: int | None = None) -> DataFrame:
@@ -40,49 +43,46 @@ def ranked_values(df: DataFrame, keys: Sequence[str], value: str,
         *keys, "_v", (F.row_number().over(local) - 1 + F.col("_off")).alias("_rank"), "n")
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    partitions: int | None = None) -> DataFrame:
+def bucket(value: Column, low: Column, high: Column) -> Column:
+    """Place of ``value`` among ``BUCKETS`` equal steps from ``low`` to ``high``; infinities and NaN have
+    places of their own, NaN last."""
+    low, high = F.greatest(low, F.lit(-MAX_DOUBLE)), F.least(high, F.lit(MAX_DOUBLE))
+    share = F.when(high - low <= MAX_DOUBLE, (value - low) / (high - low)).otherwise(
+        (value / 2 - low / 2) / (high / 2 - low / 2))
+    return (F.when(F.isnan(value), BUCKETS + 2).when(value > MAX_DOUBLE, BUCKETS + 1).when(value < -MAX_DOUBLE, -1)
+            .otherwise(F.floor(share * BUCKETS)))
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """One row per group with ``n`` and ``q`` (an array of the quantiles at ``probs``).
 
-    Null values are skipped; groups without values do not appear.
+    Null values are skipped; groups without values or with a null key do not appear. The range of each
+    wanted rank is narrowed until a single value is left: values are counted by steps of the range,
+    and the step that holds the rank becomes the next range. Only these counts are shuffled.
     """
     keys = list(keys)
     whole_table = not keys
     if whole_table:
         df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
-    spark = df.sparkSession
-    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    # a random tie-breaker in the range key spreads a run of equal values over partitions;
-    # the checkpoint fixes the placement, so retries see the same partitions
-    ranged = cut_lineage(vals.withColumn("_tie", F.rand(7))
-                         .repartitionByRange(parts, *keys, "_v", "_tie").sortWithinPartitions(*keys, "_v")
-                         .select(*keys, "_v", F.spark_partition_id().alias("_pid")))
-    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = counts.select(*keys, "_pid", "_c", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-                            F.sum("_c").over(whole).alias("n"))
-    # ranks (0-based) needed per group: floor and ceil of (n - 1)·p for every p
-    targets = offsets.select(*keys, "n").distinct().select(
-        *keys, "n", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
-                                        for i, p in enumerate(probs)])).alias("t"))
-    pos = (F.col("n") - 1) * F.col("t.p")
-    needed = targets.select(*keys, "n", F.col("t.i").alias("i"), pos.alias("_pos"),
-                            F.explode(F.array_distinct(F.array(F.floor(pos).cast("long"), F.ceil(pos).cast("long")))).alias("_rank"))
-    # the partition that holds each needed rank, then the value at that rank
-    ranges = offsets.select(*keys, "_pid", "_off", (F.col("_off") + F.col("_c")).alias("_end"))
-    hits = needed.join(ranges, keys).where((F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_end")))
-    local = Window.partitionBy("_pid", *keys).orderBy("_v")
-    ranked = ranged.join(hits.select(*keys, "_pid", "_off").distinct(), [*keys, "_pid"])\
-        .select(*keys, "_pid", "_v", (F.row_number().over(local) - 1 + F.col("_off")).alias("_rank"))
-    picked = ranked.join(hits.select(*keys, "_rank", "i", "_pos", "n"), [*keys, "_rank"])
-    per_p = picked.groupBy(*keys, "n", "i", "_pos").agg(
-        F.min_by("_v", "_rank").alias("_lo_v"), F.max_by("_v", "_rank").alias("_hi_v"),
-        F.min("_rank").alias("_lo_r"))
-    frac = F.col("_pos") - F.col("_lo_r")
-    q = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * frac
-    out = per_p.select(*keys, "n", "i", q.alias("_q")).groupBy(*keys, "n").agg(
-        F.sort_array(F.collect_list(F.struct("i", "_q"))).alias("_qs"))
-    out = out.select(*keys, "n", F.transform("_qs", lambda s: s["_q"]).alias("q"))
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = F.array_distinct(F.array(*[end(place).cast("long") for place in places for end in (F.floor, F.ceil)]))
+    wanted = cut_lineage(values.groupBy(*keys).agg(F.count("*").alias("n"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+                         .select(*keys, "n", F.explode(ranks).alias("_rank"), F.lit(0).cast("long").alias("_below"), "_low", "_high"))
+    while not (wide := wanted.where("_low < _high")).isEmpty():
+        ranges = wide.select(*keys, "_low", "_high", "_below").distinct()
+        counts = (values.join(ranges, keys).where("_v BETWEEN _low AND _high")
+                  .groupBy(*keys, "_low", "_below", bucket(F.col("_v"), F.col("_low"), F.col("_high")).alias("_step"))
+                  .agg(F.count("*").alias("_n"), F.min("_v").alias("_least"), F.max("_v").alias("_most")))
+        upto = F.col("_below") + F.sum("_n").over(Window.partitionBy(*keys, "_low").orderBy("_step"))
+        steps = counts.select(*keys, "_low", (upto - F.col("_n")).alias("_start"), upto.alias("_end"), "_least", "_most")
+        narrowed = (wide.join(steps, [*keys, "_low"]).where("_rank >= _start AND _rank < _end")
+                    .select(*keys, "n", "_rank", F.col("_start").alias("_below"), F.col("_least").alias("_low"),
+                            F.col("_most").alias("_high")))
+        wanted = cut_lineage(wanted.where("_low >= _high").unionByName(narrowed))
+    at = F.map_from_entries(F.collect_list(F.struct("_rank", "_low")))
+    found = wanted.where(reduce(Column.__and__, [F.col(key).isNotNull() for key in keys])).groupBy(*keys, "n").agg(at.alias("_at"))
+    lower, upper = ([F.element_at("_at", end(place).cast("long")) for place in places] for end in (F.floor, F.ceil))
+    q = F.array(*[low + (high - low) * (place - F.floor(place)) for low, high, place in zip(lower, upper, places)])
+    out = found.select(*keys, "n", q.alias("q"))
     return out.drop("_all") if whole_table else out

@@ -80,13 +80,13 @@ def test_exact_quantiles_match_numpy(spark):
     rows = [("a" if i % 3 else "b", float(rng.integers(0, 50))) for i in range(3000)]
     rows += [("c", 1.0), ("c", 2.0), ("c", 4.0), ("c", 10.0), ("d", 7.0), ("c", None), ("e", 5.0), ("e", 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.q) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], partitions=7).collect()}
+    got = {r.g: (r.n, r.q) for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
     for g in "abcde":
         vals = np.array([v for k, v in rows if k == g and v is not None])
         assert got[g][0] == len(vals)
         assert np.allclose(got[g][1], np.quantile(vals, [0.25, 0.5, 0.75]))
     assert got["c"][1] == [1.75, 3.0, 5.5]
-    whole = exact_quantiles(df, [], "v", [0.5], partitions=5).first()
+    whole = exact_quantiles(df, [], "v", [0.5]).first()
     assert whole.q[0] == float(np.median([v for _, v in rows if v is not None]))
 
 
