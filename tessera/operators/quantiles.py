@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.session import cut_lineage
 
 #: Steps that a range is counted by in one pass.
-BUCKETS = 4096
+BUCKETS = 1 << 16
 MAX_DOUBLE = 1.7976931348623157e308
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
 from tessera.operators import cleaning as c
 from tessera.operators import stats as st
 from tessera.operators import summaries as s
+from tessera.operators.areas import areas_of_points
 from tessera.session import fresh_dir, read_table, table_path
 from tessera.sources.geo import (bedroom_counts, feature_bounds, feature_summary, geojson_scan, geojson_sink,
                                  positions)
@@ -311,3 +312,20 @@ def area_map_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return geojson_scan(spark, out).select(
         "feature_id", "name", "geometry_type", positions(F.col("geometry_type"), F.col("coordinates")).alias("positions"),
         "avgbedrooms")
+
+
+def area_bedrooms_by_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bedroom counts per map area from where listings lie, whatever neighbourhood they state.
+
+    Writes one row per listing row and area that holds it to ``out_dir``; the counts come from there.
+    """
+    out = out_dir or fresh_dir(spark, "listing_areas")
+    areas = read_table(spark, tables_dir, "area_features")
+    areas_of_points(listings(spark, tables_dir).select("listing_id", "bedrooms", "longitude", "latitude"), areas).write.parquet(out)
+    counts = spark.read.parquet(out).groupBy("feature_id", F.col("bedrooms").cast("long").alias("bedrooms")).agg(F.count("*").alias("total"))
+    per_area = counts.groupBy("feature_id").agg(
+        F.sum("total").alias("listings"),
+        F.sort_array(F.collect_list(F.when(F.col("bedrooms").isNotNull(), F.struct("bedrooms", "total")))).alias("avgbedrooms"))
+    return areas.select("feature_id", "name").join(per_area, "feature_id", "left").select(
+        "feature_id", "name", F.coalesce("listings", F.lit(0)).alias("listings"),
+        F.coalesce("avgbedrooms", F.array().cast("array<struct<bedrooms:long,total:long>>")).alias("avgbedrooms"))

@@ -200,3 +200,27 @@ def test_tall_matrix_compression_matches_numpy(spark, odd_dir, tmp_path):
     assert np.isclose(summary.sse, (s[10:] ** 2).sum()) and np.isclose(sum(r.squared_error for r in found), summary.sse)
     with pytest.raises(ValueError):
         la.tall_matrix_svd(spark.createDataFrame([([1.0],), ([1.0, 2.0],)], "x array<double>"), "x")
+
+
+def test_pairs_of_a_dominant_host_and_label_are_spread_over_chunks(spark):
+    # made-up pages and vectors: one host and one label hold most of the rows
+    rng = np.random.default_rng(6)
+    pages = [(i, "http://big.example/a" if i % 9 else f"http://h{i % 4}.example/", "x" if i != 5 else None) for i in range(90)]
+    found = sim.same_host_pairs(spark.createDataFrame(pages, "page_id long, url string, html string"), 7).collect()
+    hosts = {i: url.split("/")[2] for i, url, html in pages if html}
+    assert sorted(tuple(r) for r in found) == [(a, b, hosts[a]) for a, b in itertools.combinations(hosts, 2) if hosts[a] == hosts[b]]
+
+    vectors = {i: rng.normal(size=3 if i % 10 else 4).tolist() for i in range(80)}
+    vectors[7], vectors[8] = [0.0, 0.0, 0.0], [1.0, None, 2.0]
+    label = {i: 1 if i % 6 else None if i % 4 else 2 for i in vectors}
+    table = spark.createDataFrame([(i, v, label[i]) for i, v in vectors.items()], "vec_id long, embedding array<float>, label int")
+    deals = sim.dealt_to_chunk_pairs(table, "label", "vec_id", 7).where("label = 1")
+    assert deals.groupBy("first", "second").count().agg({"count": "max"}).first()[0] < 40
+    found = {(r.vec_id_a, r.vec_id_b): (r.label, r.cosine) for r in sim.vector_cosine_pairs(table, chunk_rows=7).collect()}
+    want = [(a, b) for a, b in itertools.combinations(vectors, 2)
+            if label[a] is not None and label[a] == label[b] and len(vectors[a]) == len(vectors[b])]
+    assert sorted(found) == want
+    for (a, b), (kind, cosine) in found.items():
+        u, v = np.array(vectors[a], dtype=float), np.array(vectors[b], dtype=float)
+        exact = None if {a, b} & {7, 8} else u @ v / np.linalg.norm(u) / np.linalg.norm(v)
+        assert kind == label[a] and (cosine is None if exact is None else math.isclose(cosine, exact, abs_tol=1e-6))
