@@ -234,14 +234,18 @@ def box_summary(df: DataFrame, key: str, col: str) -> DataFrame:
                                             "whisker_high", "outliers")
 
 
+#: Bandwidths beyond which a Gaussian kernel is zero in double precision.
+ZERO_BANDWIDTHS = 39.0
+
+
 def group_density(df: DataFrame, key: str, col: str, adjust: float = 3.0,
                   points: int = 512) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid of ``points`` values.
 
     Bandwidth ``adjust * 0.9 * min(sd, IQR/1.34) * n^(-1/5)`` (falling back to sd, then to
     |value|, then 1); the grid runs from min - 3h to max + 3h. Values are first counted per
-    group and value, then each distinct value contributes to every grid point of its group;
-    the sums are aggregated partially per task, so no group is gathered in one place.
+    group and value, then each distinct value meets the grid points where its term is not zero in
+    double precision; the sums are aggregated partially per task, so no group is gathered in one place.
     """
     values = df.where(_q(col).isNotNull()).select(key, F.col(col).cast("double").alias("_v"))
     quart = group_quartiles(values, key, "_v").select(key, (F.col("q3") - F.col("q1")).alias("_iqr"))
@@ -259,9 +263,14 @@ def group_density(df: DataFrame, key: str, col: str, adjust: float = 3.0,
         key, "_n", "_h", (F.col("_min") - 3 * F.col("_h")).alias("_g0"),
         ((F.col("_max") - F.col("_min") + 6 * F.col("_h")) / F.lit(points - 1)).alias("_step"))
     weighted = values.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    grid = weighted.join(params, key).select(
-        key, "_v", "_w", "_n", "_h", "_g0", "_step",
-        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    def place(distance: float) -> Column:
+        """Grid point so many bandwidths away from the value."""
+        return F.round((F.col("_v") + distance * F.col("_h") - F.col("_g0")) / F.col("_step")) + 1
+
+    met = F.sequence(F.greatest(F.lit(1), place(-ZERO_BANDWIDTHS)).cast("int"), F.least(F.lit(points), place(ZERO_BANDWIDTHS)).cast("int"))
+    grid = (weighted.join(params, key).withColumn("point", F.explode(met))
+            .unionByName(params.withColumns({"_v": F.col("_g0"), "_w": F.lit(0).cast("long"),
+                                             "point": F.explode(F.sequence(F.lit(1), F.lit(points)))})))
     x = F.col("_g0") + (F.col("point") - 1) * F.col("_step")
     z = (x - F.col("_v")) / F.col("_h")
     contrib = F.col("_w") * F.exp(-0.5 * z * z)

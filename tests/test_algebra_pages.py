@@ -156,6 +156,7 @@ def test_presence_vectors_example(spark):
     toks = sim.page_tokens(df)
     pairs = sim.same_host_pairs(df)
     v = sim.pair_presence_vectors(pairs, toks).first()
+    assert sim.pair_token_union(pairs, toks).first().vocabulary == sorted({"hola", "que", "tal", "soy", "Alex", "me", "llamo"})
     assert len(v.vector_a) == 7 and sum(a * b for a, b in zip(v.vector_a, v.vector_b)) == 1
     s = sim.set_similarity(toks, 0.0).first()
     assert s.score == 0.258 and s.shared == 1

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from tessera.plans import listings as L
@@ -158,3 +159,22 @@ def test_regressions_match_numpy_and_leave_out_constant_predictors(spark):
             assert np.isclose(intervals[group, term].upper, beta[i] + half, rtol=1e-4)
         own = sorted((r.x, r.fitted) for r in fitted if r.g == group)
         assert np.allclose([f for _, f in own], beta[0] + beta[1] * np.sort(x))
+
+
+def test_density_equals_the_full_sum_over_all_prices(spark):
+    from tessera.operators.summaries import group_density
+
+    rng = np.random.default_rng(9)
+    groups = {"near": rng.normal(100, 20, 300).round(), "far": np.append(rng.normal(50, 2, 400).round(1), 9000.0),
+              "equal": np.full(3, 40.0), "zero": np.zeros(2), "one": np.array([5.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("near", None)]
+    found = group_density(spark.createDataFrame(rows, "g string, price double"), "g", "price").toPandas()
+    assert set(found["g"]) == set(groups) - {"one"}
+    for g, rows in found.sort_values("point").groupby("g"):
+        p = groups[g]
+        spread = min(p.std(ddof=1), np.subtract(*np.quantile(p, [0.75, 0.25])) / 1.34) or p.std(ddof=1) or abs(p[0]) or 1
+        h = 3 * 0.9 * spread * len(p) ** -0.2
+        x = np.linspace(p.min() - 3 * h, p.max() + 3 * h, 512)
+        density = np.exp(-((x[:, None] - p) / h) ** 2 / 2).sum(axis=1) / (len(p) * h * np.sqrt(2 * np.pi))
+        assert rows["point"].tolist() == list(range(1, 513)) and np.allclose(rows["x"], x)
+        assert np.allclose(rows["density"], density, rtol=1e-9, atol=1e-12)

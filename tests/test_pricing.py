@@ -130,3 +130,28 @@ def test_estimates_of_unpriced_listings(spark, saved_models, tmp_path):
     again = P.unpriced_listing_estimates(spark, str(tmp_path), folder).toPandas().set_index("listing_id")
     assert len(again) == 2 * len(found) and again["estimate"].isna().sum() == 2 * bare.sum()
     assert again.loc[again.index < 10**9].sort_index().equals(found.set_index("listing_id").sort_index())
+
+
+def test_lasso_coefficients_are_optimal(spark, small_dir):
+    train = P.model_rows(spark, small_dir).where("split = 'train'").toPandas()
+    x, y = np.array(train["features"].tolist(), dtype=float), train["label"].to_numpy(dtype=float)
+    found = {r["term"]: r for r in P.lasso_coefficients(spark, small_dir, [2.0]).collect()}
+    w = np.array([found[name]["weight"] for name in P.fe.MODEL_FEATURES])
+    left = y - found["intercept"]["weight"] - x @ w
+    pull = x.T @ left / len(y)  # at the optimum: the penalty for features in use, at most that for others
+    assert abs(left.mean()) < 1e-6 and np.isclose(found["intercept"]["train_mse"], (left ** 2).mean())
+    assert np.allclose(pull[w != 0], 2.0 * np.sign(w[w != 0]), atol=1e-5) and (np.abs(pull) <= 2.0 + 1e-5).all()
+
+
+def test_log_search_scores_an_unpenalised_model_like_least_squares(spark, small_dir):
+    rows = {r["alpha"]: r["mean_cv_mse"] for r in P.lasso_log_alpha_search(spark, small_dir, [1e-9, 1e9], folds=3).collect()}
+    train = (P.model_rows(spark, small_dir).where("split = 'train' AND label > 0")
+             .withColumn("fold", P.fe.fold_of(F.col("listing_id"), 3)).toPandas())
+    x, y = np.array(train["features"].tolist(), dtype=float), np.log(train["label"].to_numpy(dtype=float))
+    flat, free = [], []
+    for fold in range(3):
+        own = (train["fold"] == fold).to_numpy()
+        design = np.column_stack([np.ones(len(x)), x])
+        free.append(((y[own] - design[own] @ np.linalg.lstsq(design[~own], y[~own], rcond=None)[0]) ** 2).mean())
+        flat.append(((y[own] - y[~own].mean()) ** 2).mean())
+    assert np.isclose(rows[1e9], np.mean(flat)) and np.isclose(rows[1e-9], np.mean(free), rtol=1e-4)
