@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
 
 
 def cost_rollup(items: DataFrame, costs: DataFrame, group: str, item: str, quantity: str,
@@ -191,31 +192,41 @@ def squared_error(a: DataFrame, b: DataFrame, key: Sequence[str], values: str) -
 
 # --- one tall matrix ---------------------------------------------------------------
 
+#: Triangular factors that one task stacks and reduces.
+MERGED_FACTORS = 16
+
+
+def triangular_factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of the triangular factor R of all the rows ``x`` together; they have the same singular values."""
+    factor = None
+    for batch in batches:
+        if len(batch):
+            rows = np.vstack(batch["x"].tolist())
+            factor = np.linalg.qr(rows if factor is None else np.vstack([factor, rows]), mode="r")
+    if factor is not None:
+        yield pd.DataFrame({"x": list(factor)})
+
+
 def tall_matrix_svd(df: DataFrame, values: str) -> tuple[int, np.ndarray, np.ndarray]:
     """Rows, singular values (descending) and right singular vectors (columns) of the matrix with one
     array ``values`` per row, neither centred nor scaled.
 
-    Tasks sum XᵀX over their rows, so only one small square matrix per task leaves them. The entry
-    largest in absolute value in each vector is positive. Rows of different lengths are an error.
+    Each task reduces its rows to a triangular factor, and ``MERGED_FACTORS`` of these at a time are stacked
+    and reduced again until one is left. Small singular values keep their digits, which sums of squares
+    would lose. The entry largest in absolute value in each vector is positive. An empty table has
+    no singular values; rows of different lengths are an error.
     """
-    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            matrix = np.vstack(batch["x"].tolist())
-            yield pd.DataFrame({"n": [len(matrix)], "cell": [(matrix.T @ matrix).ravel()]})
-
-    lengths = df.agg(F.min(F.size(values)).alias("least"), F.max(F.size(values)).alias("most")).first()
-    if lengths["least"] != lengths["most"]:
-        raise ValueError(f"rows of {lengths['least']} to {lengths['most']} values do not make a matrix")
-    n = lengths["least"] or 0
-    parts = df.select(F.col(values).alias("x")).mapInPandas(moments, "n long, cell array<double>")
-    total = (parts.select("n", F.posexplode("cell").alias("place", "cell")).groupBy("place")
-             .agg(F.sum("cell").alias("cell"), F.sum("n").alias("n")).orderBy("place").toPandas())
-    rows = int(total["n"].iloc[0]) if len(total) else 0
-    squares, vectors = np.linalg.eigh(total["cell"].to_numpy().reshape(n, n))
-    singular, vectors = np.sqrt(np.maximum(squares[::-1], 0)), vectors[:, ::-1]
-    largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=0)[None], axis=0)
-    keep = min(rows, n)
-    return rows, singular[:keep], (vectors * np.where(largest < 0, -1, 1))[:, :keep]
+    shape = df.agg(F.count("*").alias("rows"), F.min(F.size(values)).alias("least"), F.max(F.size(values)).alias("most")).first()
+    if shape["least"] != shape["most"]:
+        raise ValueError(f"rows of {shape['least']} to {shape['most']} values do not make a matrix")
+    if not shape["most"]:
+        return shape["rows"], np.zeros(0), np.zeros((0, 0))
+    factors = cut_lineage(df.select(F.col(values).cast("array<double>").alias("x")).mapInPandas(triangular_factor, "x array<double>"))
+    while (parts := factors.rdd.getNumPartitions()) > 1:
+        factors = cut_lineage(factors.coalesce(-(-parts // MERGED_FACTORS)).mapInPandas(triangular_factor, "x array<double>"))
+    _, singular, vectors = np.linalg.svd(np.array([row["x"] for row in factors.collect()]), full_matrices=False)
+    largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1)[:, None], axis=1)
+    return shape["rows"], singular, (vectors * np.where(largest < 0, -1, 1)).T
 
 
 def tall_matrix_compression(df: DataFrame, key: str, values: str, singular: np.ndarray,

@@ -225,3 +225,16 @@ def test_pairs_of_a_dominant_host_and_label_are_spread_over_chunks(spark):
         u, v = np.array(vectors[a], dtype=float), np.array(vectors[b], dtype=float)
         exact = None if {a, b} & {7, 8} else u @ v / np.linalg.norm(u) / np.linalg.norm(v)
         assert kind == label[a] and (cosine is None if exact is None else math.isclose(cosine, exact, abs_tol=1e-6))
+
+
+def test_tall_svd_keeps_small_singular_values(spark):
+    rng = np.random.default_rng(2)
+    u, v = np.linalg.qr(rng.normal(size=(700, 5)))[0], np.linalg.qr(rng.normal(size=(5, 5)))[0]
+    exact = np.array([1e3, 1.0, 1e-3, 1e-6, 1e-9])
+    table = spark.createDataFrame([(row.tolist(),) for row in (u * exact) @ v.T], "x array<double>").repartition(40)
+    rows, singular, vectors = la.tall_matrix_svd(table, "x")
+    assert rows == 700 and np.allclose(singular[:4], exact[:4], rtol=1e-5) and singular[4] < 1e-8
+    assert np.allclose(np.abs(vectors[:, :3].T @ v[:, :3]), np.eye(3), atol=1e-6)
+    assert la.tall_matrix_svd(table.limit(0), "x")[1].size == 0
+    wide = la.tall_matrix_svd(table.limit(2), "x")
+    assert wide[1].shape == (2,) and wide[2].shape == (5, 2)
