@@ -329,3 +329,9 @@ def area_bedrooms_by_location(spark: SparkSession, tables_dir: str, out_dir: str
     return areas.select("feature_id", "name").join(per_area, "feature_id", "left").select(
         "feature_id", "name", F.coalesce("listings", F.lit(0)).alias("listings"),
         F.coalesce("avgbedrooms", F.array().cast("array<struct<bedrooms:long,total:long>>")).alias("avgbedrooms"))
+
+
+def price_predictor_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which size measures explain the price best in each neighbourhood, over plausible entire homes."""
+    order = ["bathrooms", "bedrooms", "accommodates", "square_metres"]
+    return st.predictor_selection(analysis_rows(listings(spark, tables_dir)), "price", order, "neighbourhood")

@@ -26,6 +26,11 @@ def invalid_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     return msg.quarantine(read_table(spark, tables_dir, "device_messages"))
 
 
+def resent_usage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far resent device messages inflate hourly usage, and the quota violations that they alone cause."""
+    return msg.resent_usage(read_table(spark, tables_dir, "device_messages"), read_table(spark, tables_dir, "subscribers"))
+
+
 def reconcile_metrics(metrics: DataFrame) -> DataFrame:
     """Per UTC hour, dimension and id: the 5-minute stream totals against the hourly batch
     total, listing keys where a side is missing or the totals differ.

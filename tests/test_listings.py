@@ -178,3 +178,28 @@ def test_density_equals_the_full_sum_over_all_prices(spark):
         density = np.exp(-((x[:, None] - p) / h) ** 2 / 2).sum(axis=1) / (len(p) * h * np.sqrt(2 * np.pi))
         assert rows["point"].tolist() == list(range(1, 513)) and np.allclose(rows["x"], x)
         assert np.allclose(rows["density"], density, rtol=1e-9, atol=1e-12)
+
+
+def test_predictor_selection_matches_least_squares(spark):
+    import itertools
+
+    from tessera.operators.stats import predictor_selection
+
+    rng = np.random.default_rng(12)
+    rows = [("a", *rng.integers(1, 9, 3).astype(float).tolist(), float(rng.normal(50, 9))) for _ in range(40)]
+    rows += [("b", 1.0, float(i), 2.0 * i + 1, float(i * i)) for i in range(9)]  # constant and dependent predictors
+    rows += [("c", 1.0, 2.0, 3.0, 5.0), ("c", 2.0, 1.0, 3.0, 6.0), ("a", None, 1.0, 1.0, 1.0)]
+    found = predictor_selection(spark.createDataFrame(rows, "g string, x double, y double, z double, price double"), "price", ["x", "y", "z"], "g")
+    found = {(r["g"], r["predictors"]): r for r in found.collect()}
+    assert {key for key in found if key[0] != "a"} == {("b", "y"), ("b", "z")}
+    data = np.array([r[1:] for r in rows if r[0] == "a" and r[1] is not None])
+    want = {}
+    for size in (1, 2, 3):
+        for some in itertools.combinations(range(3), size):
+            design = np.column_stack([np.ones(40), data[:, some]])
+            left = data[:, 3] - design @ np.linalg.lstsq(design, data[:, 3], rcond=None)[0]
+            r2 = 1 - (left ** 2).sum() / ((data[:, 3] - data[:, 3].mean()) ** 2).sum()
+            want["+".join("xyz"[i] for i in some)] = r2, 1 - (1 - r2) * 39 / (39 - size)
+    for name, (r2, adjusted) in want.items():
+        assert np.allclose([found["a", name]["r_squared"], found["a", name]["adj_r_squared"]], [r2, adjusted])
+    assert sorted(want, key=lambda name: -want[name][1]) == sorted(want, key=lambda name: found["a", name]["rank"])

@@ -17,6 +17,12 @@ def test_parse_and_quarantine_match_sql(spark, small_dir, odd_dir):
         assert_same(P.invalid_message_quarantine(spark, tables), tables, M.INVALID_MESSAGE_QUARANTINE_SQL)
 
 
+def test_resent_usage_matches_sql(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        assert P.resent_usage_audit(spark, tables).count()
+        assert_same(P.resent_usage_audit(spark, tables), tables, M.RESENT_USAGE_SQL)
+
+
 def test_every_message_lands_once(spark, odd_dir):
     msgs = spark.read.parquet(os.path.join(odd_dir, "device_messages.parquet"))
     good = M.parse_events(msgs).select("msg_id")
