@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import steps
-from tessera.session import read_table
+from tessera.session import cut_lineage, read_table
 
 #: Passages of fewer words recur by chance and always stay.
 MIN_WORDS = 5
@@ -86,12 +86,13 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     that overlap, later ones count from where the earlier end.
 
     Counting combines on the map side, and the join meets one row per digest, so a line that
-    a third of all documents share neither gathers in a task nor multiplies.
+    a third of all documents share does not multiply. The first occurrences are stored, which lets
+    Spark split the join where very many units have one digest.
     """
     units = text_units(docs, min_words)
-    first = (units.groupBy("high", "low")
-             .agg(F.min(F.struct("doc_id", "begin", "end")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+    first = cut_lineage(units.groupBy("high", "low")
+                        .agg(F.min(F.struct("doc_id", "begin", "end")).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"))
     before = Window.partitionBy("doc_id").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
     return (units.join(first, ["high", "low"])
             .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("begin") >= F.col("first.end")))
