@@ -1,17 +1,20 @@
-"""Message parsing, metric-table reconciliation and late-event analysis over tables.
+"""Message parsing, metric-table reconciliation, quota alerts and late-event analysis over tables.
 
-The streaming job itself lives in ``tessera.streaming.metering``; these batch queries use
-the same parsing and windowing rules on stored tables.
+The streaming jobs themselves live in ``tessera.streaming``; the batch queries here use the same
+parsing and windowing rules on stored tables.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as msg
 from tessera.operators.metering import utc_hour_start
-from tessera.session import read_table
+from tessera.session import fresh_dir, read_table, table_path
+from tessera.streaming import metering as sm
 
 DIMENSIONS = {"user": ("user_total_bytes", "user_bytes_total"),
               "antenna": ("antenna_total_bytes", "antenna_bytes_total"),
@@ -31,6 +34,19 @@ def resent_usage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.resent_usage(read_table(spark, tables_dir, "device_messages"), read_table(spark, tables_dir, "subscribers"))
 
 
+def stream_quota_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts for devices over their hourly quota, from the stored messages read as a stream.
+
+    Alerts and checkpoint are kept below ``out_dir``; with the same folder a later call reads only new messages.
+    """
+    out = out_dir or fresh_dir(spark, "quota_alerts")
+    alerts = os.path.join(out, "alerts")
+    sm.await_all([sm.start_quota_alerts(
+        sm.message_stream(spark, [table_path(tables_dir, "device_messages")]), read_table(spark, tables_dir, "subscribers"),
+        alerts, os.path.join(out, "checkpoint"), trigger={"availableNow": True})])
+    return spark.read.parquet(alerts)
+
+
 def reconcile_metrics(metrics: DataFrame) -> DataFrame:
     """Per UTC hour, dimension and id: the 5-minute stream totals against the hourly batch
     total, listing keys where a side is missing or the totals differ.
@@ -77,6 +93,28 @@ def late_event_losses(events: DataFrame, streamed: DataFrame) -> DataFrame:
                     (F.col("all_bytes") - F.col("total")).alias("dropped")))
 
 
+def late_events(events: DataFrame, losses: DataFrame) -> DataFrame:
+    """The events that a 5-minute window stream dropped, each with the totals of its window.
+
+    ``events`` carry the ``watermark`` of the micro-batch that read them: an event is dropped if its window had
+    ended by then. ``losses`` are the rows of ``late_event_losses``; a window that lost nothing has one row without an event.
+    """
+    window = F.window("event_time", "5 minutes")
+    late = events.withColumn("_window", window).where(F.col("_window.end") <= F.col("watermark")).select(
+        F.col("_window.start").alias("timestamp"), F.col("app").alias("id"), "msg_id", "event_time", "bytes", "watermark")
+    return losses.join(late, ["timestamp", "id"], "left")
+
+
+QUOTA_ALERTS_SQL = msg._CHECK + """,
+e AS (SELECT json_extract_string(js, '$.id') AS id, CAST(json_extract(js, '$.bytes') AS BIGINT) AS bytes, msg_id, m.broker_time,
+             date_trunc('hour', make_timestamp(CAST(json_extract(js, '$.timestamp') AS BIGINT) * 1000000)) AS timestamp
+      FROM t JOIN device_messages m USING (msg_id) WHERE reason IS NULL),
+r AS (SELECT *, CAST(sum(bytes) OVER (PARTITION BY id, timestamp ORDER BY broker_time, msg_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS usage FROM e)
+SELECT s.id, s.email, s.quota, r.timestamp, r.msg_id, r.broker_time, r.usage
+FROM (SELECT DISTINCT * FROM subscribers) s JOIN r ON s.id = r.id AND r.usage > s.quota
+QUALIFY row_number() OVER (PARTITION BY s.id, s.name, s.email, s.quota, r.timestamp ORDER BY r.broker_time, r.msg_id) = 1
+"""
+
 METRIC_RECONCILIATION_SQL = """
 WITH r AS (SELECT DISTINCT * FROM usage_metrics),
 t AS (SELECT date_trunc('hour', timestamp) AS hour,

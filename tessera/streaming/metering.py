@@ -25,6 +25,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 from tessera.operators.messages import parse_events, quarantine
 from tessera.operators.metering import METRIC_COLUMNS, PARTITION_COLUMNS, utc_date, utc_hour
 from tessera.sources.tables import null_safe_key_match, table_exists
+from tessera.streaming.alerts import quota_alerts
 
 MESSAGE_SCHEMA = StructType([
     StructField("msg_id", LongType()), StructField("topic", StringType()),
@@ -185,6 +186,16 @@ def start_window_totals(events: DataFrame, key: str, metric_type: str, table: st
             .foreachBatch(MetricTableSink(table)).start())
 
 
+def start_quota_alerts(messages: DataFrame, subscribers: DataFrame, root: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Write an alert as soon as a device goes over a subscriber's hourly quota.
+
+    The file sink and the state commit together, so a restarted query neither loses nor repeats alerts.
+    """
+    return (_start(quota_alerts(messages, subscribers), "quota_alerts", checkpoint, trigger)
+            .format("parquet").outputMode("append").start(root))
+
+
 def start_metering_streams(messages: DataFrame, db_dir: str, storage_dir: str,
                            checkpoint_dir: str, trigger: dict | None = None,
                            metrics: dict[str, str] | None = None, archive: bool = True,
@@ -218,6 +229,12 @@ def _progress_watermark(progress: dict) -> datetime | None:
     return datetime.fromisoformat(mark.replace("Z", "+00:00"))
 
 
+def batch_watermark(query: StreamingQuery) -> datetime | None:
+    """Watermark of the latest micro-batch that read messages; windows that ended by then dropped its events."""
+    marks = [_progress_watermark(p) for p in query.recentProgress if p["numInputRows"]]
+    return marks[-1] if marks else None
+
+
 def drain(queries: list[StreamingQuery], final_watermark: datetime | None = None,
           timeout_s: float = 3600.0, poll_s: float = 0.2) -> None:
     """Finish a bounded replay: process everything available, then, for stateful queries,

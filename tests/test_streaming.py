@@ -123,3 +123,51 @@ def test_late_losses_are_what_the_stream_missed(spark):
     streamed = spark.createDataFrame([(at.replace(minute=0), "A", 5)], "timestamp timestamp, id string, value long")
     found = {r["id"]: (r["events"], r["total"], r["all_bytes"], r["dropped"]) for r in P.late_event_losses(events, streamed).collect()}
     assert found == {"A": (2, 5, 12, 7), "B": (1, 0, 2, 2)}
+
+
+def test_quota_alerts_match_sql(spark, small_dir, odd_dir):
+    for tables in (small_dir, odd_dir):
+        alerts = P.stream_quota_alerts(spark, tables)
+        assert alerts.count()
+        assert_same(alerts, tables, P.QUOTA_ALERTS_SQL)
+
+
+def test_quota_alerts_do_not_depend_on_cuts_or_restarts(spark, tmp_path):
+    # made-up messages of one device: two in the first hour exceed the quotas, one falls back, one is late
+    hour = 1790812800  # 2026-10-01 00:00 UTC
+    sizes = [(10, 60), (20, 50), (3700, 500), (30, -100), (40, 95), (50, 200)]
+    rows = []
+    for i, (second, nbytes) in enumerate(sizes):
+        value = '{"timestamp": %d, "id": "d", "antenna_id": "a", "bytes": %d, "app": "x"}' % (hour + second, nbytes)
+        rows.append((i, "devices", 0, i, datetime(2026, 10, 1, 2, i // 2, tzinfo=timezone.utc), None, value.encode()))
+    subscribers = spark.createDataFrame([("d", "n", "low", 100), ("d", "n", "low", 100), ("d", "n", "high", 300), ("d", "n", "none", None),
+                                         ("D", "n", "other", 1)], "id string, name string, email string, quota long")
+    expected = [("high", 0, 5, 305), ("high", 1, 2, 500), ("low", 0, 1, 110), ("low", 1, 2, 500)]
+    for cuts in ([6], [1, 2, 3, 4, 5, 6], [2, 5, 6]):
+        source, out, checkpoint = (str(tmp_path / f"{name}{len(cuts)}") for name in ("in", "out", "checkpoint"))
+        for first, last in zip([0, *cuts], cuts):
+            _write_batch(spark, source, rows[first:last][::-1])
+            sm.await_all([sm.start_quota_alerts(sm.message_stream(spark, [source]), subscribers, out, checkpoint, {"availableNow": True})])
+        found = spark.read.parquet(out).collect()
+        assert sorted((r.email, r.timestamp.hour, r.msg_id, r.usage) for r in found) == expected
+
+
+def test_late_events_are_the_missing_bytes(spark, tmp_path):
+    # made-up messages: the second part has one event of a closed window and one that is on time
+    base, now = 1790812800, datetime(2026, 10, 1, 1, tzinfo=timezone.utc)
+    source, table, checkpoint = (str(tmp_path / name) for name in ("in", "bytes", "checkpoint"))
+    parts = [[_message(1, base + 10, "A", 5, now), _message(2, base + 1200, "A", 11, now)],
+             [_message(3, base + 30, "A", 100, now), _message(4, base + 1210, "A", 13, now), _message(5, base + 7200, "B", 1, now)]]
+    read = []
+    for part in parts:
+        _write_batch(spark, source, part)
+        query = sm.start_window_totals(M.parse_events(sm.message_stream(spark, [source]), keep_markers=True), "app",
+                                       "app_total_bytes", table, checkpoint, {"availableNow": True})
+        sm.await_all([query])
+        events = M.parse_events(spark.createDataFrame(part, sm.MESSAGE_SCHEMA))
+        read.append(events.withColumn("watermark", F.lit(sm.batch_watermark(query))))
+    events = read[0].unionByName(read[1])
+    losses = P.late_event_losses(events.where("app = 'A'"), sm.read_metric_table(spark, table))
+    found = P.late_events(events, losses).collect()
+    assert sorted((r.timestamp.minute, r.msg_id, r.bytes, r.dropped) for r in found if r.msg_id) == [(0, 3, 100, 100)]
+    assert [(r.timestamp.minute, r.total, r.dropped) for r in found if not r.msg_id] == [(20, 24, 0)]
