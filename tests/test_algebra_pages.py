@@ -162,6 +162,16 @@ def test_presence_vectors_example(spark):
     assert s.score == 0.258 and s.shared == 1
 
 
+def test_presence_vectors_follow_the_vocabulary(spark, odd_dir):
+    sets = {r.page_id: set(r.token_set) for r in P.page_tokens(spark, odd_dir).collect()}
+    vectors = P.pair_presence_vectors(spark, odd_dir).limit(500).collect()
+    assert vectors
+    for r in vectors:
+        a, b = sets[r.page_id_a], sets[r.page_id_b]
+        vocabulary = sorted(a | b, key=str.encode)
+        assert r.vector_a == [int(t in a) for t in vocabulary] and r.vector_b == [int(t in b) for t in vocabulary]
+
+
 @pytest.mark.parametrize("min_score", [0.0, 0.3, 0.5, 0.9])
 def test_similarity_equals_all_pairs(spark, small_dir, min_score):
     toks = P.page_tokens(spark, small_dir)
