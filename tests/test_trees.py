@@ -96,3 +96,18 @@ def test_written_split_has_a_table_for_each_side(spark, small_dir, tmp_path):
     found = pricing.price_train_test_split(spark, small_dir, str(tmp_path))
     sides = {side: spark.read.parquet(str(tmp_path / side)).count() for side in ("train", "test")}
     assert {r["split"]: r["n"] for r in found.groupBy("split").agg(F.count("*").alias("n")).collect()} == sides
+
+
+def test_boosting_takes_one_job_however_many_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(600, 2)), rng.normal(size=600)
+    train = spark.createDataFrame([(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+                                  "listing_id long, raw_features array<double>, label double")
+    rows = lt.training_rows(train, 3)
+    whole, = lt.fit_boosted(rows, [-1], [0.1], 40)
+    monkeypatch.setattr(tr, "TASK_ROWS", 200)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = len(jobs())
+    dealt, = lt.fit_boosted(rows, [-1], [0.1], 40)
+    assert len(jobs()) - before <= 5
+    assert len(dealt.trees) == 40 and np.allclose(dealt.predict(x), whole.predict(x))
