@@ -248,3 +248,19 @@ def test_tall_svd_keeps_small_singular_values(spark):
     assert la.tall_matrix_svd(table.limit(0), "x")[1].size == 0
     wide = la.tall_matrix_svd(table.limit(2), "x")
     assert wide[1].shape == (2,) and wide[2].shape == (5, 2)
+
+
+def test_pairs_get_their_joint_tokens_without_copies_of_sets(spark, monkeypatch):
+    monkeypatch.setattr(sim, "SET_CHUNK_ROWS", 6)
+    monkeypatch.setattr(sim, "STEP_PAIRS", 3)
+    rng = np.random.default_rng(5)
+    sets = {i: sorted({f"t{v}" for v in rng.integers(15, size=i % 8)}) for i in range(40)}
+    toks = spark.createDataFrame(list(sets.items()), "page_id long, token_set array<string>")
+    wanted = [(a, b) for a, b in itertools.combinations(sets, 2) if (a + b) % 3]
+    pairs = spark.createDataFrame(wanted, "page_id_a long, page_id_b long")
+    union, vectors = sim.pair_token_union(pairs, toks), sim.pair_presence_vectors(pairs, toks)
+    assert "Join" not in union._jdf.queryExecution().executedPlan().toString()  # a join would copy a set for every pair
+    joint = {(a, b): sorted({*sets[a], *sets[b]}) for a, b in wanted}
+    assert {(r.page_id_a, r.page_id_b): r.vocabulary for r in union.collect()} == joint
+    assert {(r.page_id_a, r.page_id_b): (r.vector_a, r.vector_b) for r in vectors.collect()} == {
+        (a, b): tuple([int(t in sets[page]) for t in tokens] for page in (a, b)) for (a, b), tokens in joint.items()}
