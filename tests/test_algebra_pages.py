@@ -264,3 +264,13 @@ def test_pairs_get_their_joint_tokens_without_copies_of_sets(spark, monkeypatch)
     assert {(r.page_id_a, r.page_id_b): r.vocabulary for r in union.collect()} == joint
     assert {(r.page_id_a, r.page_id_b): (r.vector_a, r.vector_b) for r in vectors.collect()} == {
         (a, b): tuple([int(t in sets[page]) for t in tokens] for page in (a, b)) for (a, b), tokens in joint.items()}
+
+
+@pytest.mark.parametrize("min_score", [0.0, 0.5, 1.0])
+def test_similarity_of_sets_full_of_common_tokens(spark, min_score):
+    rng = np.random.default_rng(9)
+    sets = {i: sorted({f"t{v}" for v in rng.integers(9, size=i % 11)}) for i in range(60)}
+    toks = spark.createDataFrame(list(sets.items()), "page_id long, token_set array<string>")
+    found = {(r.page_id_a, r.page_id_b): (r.shared, r.size_a, r.size_b) for r in sim.set_similarity(toks, min_score, chunk_rows=8).collect()}
+    pairs = {(a, b): (len({*sets[a]} & {*sets[b]}), len(sets[a]), len(sets[b])) for a, b in itertools.combinations(sets, 2)}
+    assert found == {k: (n, a, b) for k, (n, a, b) in pairs.items() if n and n / math.sqrt(a * b) >= min_score}
