@@ -89,6 +89,23 @@ def test_svr_fits_smooth_function_and_ignores_partitioning(spark):
     assert np.max(np.abs(p1 - p4)) < 0.05
 
 
+@pytest.mark.parametrize("scale", [1.0, 3.0])
+def test_dual_pass_in_blocks_equals_one_row_at_a_time(scale):
+    from tessera.operators import svr
+    rng = np.random.default_rng(7)
+    z, y, active = rng.normal(size=(150, 6)), rng.normal(size=(150, 4)), rng.random((150, 4)) < 0.8
+    beta, cap, weights = rng.uniform(-0.1, 0.1, size=(150, 4)), np.array([0.1, 0.2, 1, 10]), rng.normal(size=(4, 6))
+    w, expected = weights.copy(), beta.copy()
+    for i, row in enumerate(z):
+        curve = scale * row @ row
+        free = beta[i] - (w @ row - y[i]) / curve
+        new = np.clip(np.sign(free) * np.maximum(np.abs(free) - 0.1 / curve, 0), -cap, cap)
+        expected[i] = np.where(active[i], new, beta[i])
+        w += scale * np.outer(expected[i] - beta[i], row)
+    change = svr.dual_pass(z, y, active, beta, cap, weights, 0.1, scale)
+    assert np.allclose(beta + change, expected) and np.allclose(weights, w)
+
+
 @pytest.fixture(scope="module")
 def saved_models(spark, tmp_path_factory):
     """Quickly tuned models of the sf0.01 listings, with their folder."""
