@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pytest
 
@@ -89,6 +91,29 @@ def test_svr_fits_smooth_function_and_ignores_partitioning(spark):
     assert np.max(np.abs(p1 - p4)) < 0.05
 
 
+def jobs_of(spark, run):
+    """Number of Spark jobs that ``run`` starts."""
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = len(jobs())
+    run()
+    return len(jobs()) - before
+
+
+def test_support_vector_rounds_on_few_rows_share_a_job(spark):
+    from tessera.operators import svr
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(rng.normal(size=2).tolist(), float(i % 7), i % 2) for i in range(80)],
+                               "features array<double>, label double, _fold int").coalesce(1)
+    grid = svr.SvrGrid([0.5, 1.0], [1.0], folds=2, width=8)
+    few, many = (jobs_of(spark, lambda: svr.train_svr_grid(df, grid, rounds=n, tol=0)) for n in (2, 12))
+    assert few == many
+
+
+def test_models_of_few_rows_are_fitted_side_by_side(spark):
+    meet = threading.Barrier(2, timeout=30)
+    assert sorted(P.fit_together(spark.range(3), meet.wait, meet.wait)) == [0, 1]
+
+
 @pytest.mark.parametrize("scale", [1.0, 3.0])
 def test_dual_pass_in_blocks_equals_one_row_at_a_time(scale):
     from tessera.operators import svr
