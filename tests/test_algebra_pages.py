@@ -237,6 +237,14 @@ def test_pairs_of_a_dominant_host_and_label_are_spread_over_chunks(spark):
         assert kind == label[a] and (cosine is None if exact is None else math.isclose(cosine, exact, abs_tol=1e-6))
 
 
+def test_vectors_of_a_block_are_sent_once_while_they_fit_a_chunk(spark, monkeypatch):
+    sent, deal = [], sim.dealt_to_chunk_pairs
+    monkeypatch.setattr(sim, "dealt_to_chunk_pairs", lambda *args: sent.append(deal(*args)) or sent[0])
+    table = spark.range(2500).selectExpr("id AS vec_id", "array(float(id + 1), float(1)) AS embedding", "1 AS label")
+    assert sim.vector_cosine_pairs(table).count() == 2500 * 2499 // 2
+    assert sent[0].count() == 2500 and sent[0].schema["v"].dataType.simpleString() == "array<float>"
+
+
 def test_tall_svd_keeps_small_singular_values(spark):
     rng = np.random.default_rng(2)
     u, v = np.linalg.qr(rng.normal(size=(700, 5)))[0], np.linalg.qr(rng.normal(size=(5, 5)))[0]
