@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +84,7 @@ def test_large_training_sets_give_the_same_models(spark, monkeypatch):
 
     small = tuned()
     monkeypatch.setattr(tr, "TASK_ROWS", 300)
+    monkeypatch.setattr(lt, "BOOSTED_ROWS", 300)
     monkeypatch.setattr(lt, "STORED_ROUNDS", 3)
     large = tuned()
     for a, b in zip(small[:2], large[:2]):
@@ -105,9 +108,19 @@ def test_boosting_takes_one_job_however_many_rounds(spark, monkeypatch):
                                   "listing_id long, raw_features array<double>, label double")
     rows = lt.training_rows(train, 3)
     whole, = lt.fit_boosted(rows, [-1], [0.1], 40)
-    monkeypatch.setattr(tr, "TASK_ROWS", 200)
+    monkeypatch.setattr(lt, "BOOSTED_ROWS", 200)
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = len(jobs())
     dealt, = lt.fit_boosted(rows, [-1], [0.1], 40)
     assert len(jobs()) - before <= 5
     assert len(dealt.trees) == 40 and np.allclose(dealt.predict(x), whole.predict(x))
+
+
+def test_many_small_trees_are_sent_in_few_arrays(sample):
+    model = tr.boost(sample, np.arange(len(sample.label)), 200, 0.1)
+    sent = pickle.dumps(model)
+    assert len(sent) < 120 * sum(len(tree.feature) for tree in model.trees)
+    assert sent.count(b"numpy") < 20
+    assert (pickle.loads(sent).predict(sample.features) == model.predict(sample.features)).all()
+    tree, bins = model.trees[0], model.bins(sample.features)
+    assert (tree.predict(bins) == tree.value[tree.leaves(bins)]).all()
