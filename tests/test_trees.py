@@ -32,6 +32,20 @@ def test_a_split_removes_the_most_squared_error(sample):
         x[:, best[0]] <= best[1], x[:, best[0]] > best[1])))
 
 
+@pytest.mark.parametrize("nodes", [3, 90])
+def test_each_node_gets_its_best_split(nodes):
+    rng = np.random.default_rng(2)
+    node, code, y = np.append(np.arange(nodes), rng.integers(nodes, size=500)), rng.integers(9, size=500 + nodes), rng.normal(size=500 + nodes)
+    last, gain, n, s, all_n, all_s = tr.node_splits(node * (tr.MAX_BINS + 1) + code, np.ones(len(y)), y, nodes)
+    for i in range(nodes):
+        own, bins = y[node == i], code[node == i]
+        gains = {b: len(own) * own.var() - sum(len(part) * part.var() for part in (own[bins <= b], own[bins > b]))
+                 for b in np.unique(bins)[:-1]}
+        assert np.isclose(gain[i], max(gains.values(), default=0)) and (all_n[i], np.isclose(all_s[i], own.sum())) == (len(own), True)
+        if gains:
+            assert last[i] == max(gains, key=gains.get) and n[i] == (bins <= last[i]).sum() and np.isclose(s[i], own[bins <= last[i]].sum())
+
+
 def test_a_deep_tree_cut_off_is_the_shallow_tree(sample):
     rows = np.arange(400)
     deep = tr.grow_one(sample, rows, None)
