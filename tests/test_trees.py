@@ -85,7 +85,8 @@ def test_searches_mark_one_best_row(spark, small_dir):
         assert best["train_r2"] is not None
 
 
-def test_large_training_sets_give_the_same_models(spark, monkeypatch):
+@pytest.mark.parametrize("whole_rows", [300, 900])
+def test_large_training_sets_give_the_same_models(spark, monkeypatch, whole_rows):
     rng = np.random.default_rng(8)
     x = np.round(rng.normal(size=(900, 3)), 3)
     y = np.round(5 * x[:, 0] + 3 * (x[:, 1] > 0.3) + rng.normal(size=900), 3)
@@ -98,6 +99,7 @@ def test_large_training_sets_give_the_same_models(spark, monkeypatch):
 
     small = tuned()
     monkeypatch.setattr(tr, "TASK_ROWS", 300)
+    monkeypatch.setattr(lt, "WHOLE_ROWS", whole_rows)
     monkeypatch.setattr(lt, "BOOSTED_ROWS", 300)
     monkeypatch.setattr(lt, "STORED_ROUNDS", 3)
     large = tuned()
@@ -109,6 +111,16 @@ def test_large_training_sets_give_the_same_models(spark, monkeypatch):
     assert tr.r2(y, large[2][2].predict(x)) > 0.7
 
 
+def test_trees_grow_on_where_a_part_of_the_rows_has_no_open_node(spark, monkeypatch):
+    monkeypatch.setattr(lt, "WHOLE_ROWS", 0)
+    # rows 0 to 99 share a label, so their node is done after the first split; they are stored apart from the rest
+    train = spark.range(200, numPartitions=2).selectExpr(
+        "id AS listing_id", "array(CAST(id AS double)) AS raw_features", "IF(id < 100, 0D, 1000D + id) AS label")
+    model, = lt.fit_trees(lt.training_rows(train, 2), [-1], None)
+    x = np.arange(200.0)
+    assert np.allclose(model.predict(x[:, None]), np.where(x < 100, 0, 1000 + x))
+
+
 def test_written_split_has_a_table_for_each_side(spark, small_dir, tmp_path):
     found = pricing.price_train_test_split(spark, small_dir, str(tmp_path))
     sides = {side: spark.read.parquet(str(tmp_path / side)).count() for side in ("train", "test")}
