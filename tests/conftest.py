@@ -3,13 +3,10 @@ import tempfile
 
 import pytest
 
+from oracle import data_dir
 from tessera.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -9,8 +9,7 @@ from tessera.operators import models as mo
 from tessera.operators.model_store import load_models, save_models
 from tessera.plans import pricing as P
 
-from conftest import data_dir
-from oracle import assert_same
+from oracle import assert_same, data_dir
 
 CASES = ["price_train_test_split", "review_score_imputation", "property_type_target_encoding",
          "price_model_frame", "feature_standardization", "price_log_target"]
