@@ -100,7 +100,7 @@ def test_large_training_sets_give_the_same_models(spark, monkeypatch, whole_rows
     small = tuned()
     monkeypatch.setattr(tr, "TASK_ROWS", 300)
     monkeypatch.setattr(lt, "WHOLE_ROWS", whole_rows)
-    monkeypatch.setattr(lt, "BOOSTED_ROWS", 300)
+    monkeypatch.setattr(lt, "BOOSTED_ROWS", whole_rows)
     monkeypatch.setattr(lt, "STORED_ROUNDS", 3)
     large = tuned()
     for a, b in zip(small[:2], large[:2]):
