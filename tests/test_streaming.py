@@ -112,6 +112,24 @@ def test_replay_safe_append_skips_existing_keys(spark, tmp_path):
     assert rows == [("x", 1), ("x", 1), ("y", 2)]
 
 
+def _window_query(spark, tmp_path):
+    _write_batch(spark, str(tmp_path / "in"), [_message(1, 1790812800, "A", 5, datetime(2026, 10, 1, 1, tzinfo=timezone.utc))])
+    events = M.parse_events(sm.message_stream(spark, [str(tmp_path / "in")]), keep_markers=True)
+    query = sm.start_window_totals(events, "app", "app_total_bytes", str(tmp_path / "bytes"), str(tmp_path / "checkpoint"), {"availableNow": True})
+    sm.await_all([query])
+    return query.recentProgress[0]["stateOperators"][0]
+
+
+def test_state_has_no_more_partitions_than_the_cluster_needs(spark, tmp_path):
+    own = spark.conf.get(sm.SHUFFLE_PARTITIONS)
+    spark.conf.set(sm.SHUFFLE_PARTITIONS, "40")
+    try:
+        assert _window_query(spark, tmp_path)["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(sm.SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(sm.SHUFFLE_PARTITIONS, own)
+
+
 def test_reconciliation_matches_sql(spark, small_dir, odd_dir):
     for tables in (small_dir, odd_dir):
         assert_same(P.metric_reconciliation(spark, tables), tables, P.METRIC_RECONCILIATION_SQL)
