@@ -130,6 +130,15 @@ def test_state_has_no_more_partitions_than_the_cluster_needs(spark, tmp_path):
         spark.conf.set(sm.SHUFFLE_PARTITIONS, own)
 
 
+def test_open_windows_stay_off_the_heap(spark, tmp_path):
+    own = spark.conf.get(sm.STATE_STORE)
+    spark.conf.unset(sm.STATE_STORE)
+    try:
+        assert any(name.startswith("rocksdb") for name in _window_query(spark, tmp_path)["customMetrics"])
+    finally:
+        spark.conf.set(sm.STATE_STORE, own)
+
+
 def test_reconciliation_matches_sql(spark, small_dir, odd_dir):
     for tables in (small_dir, odd_dir):
         assert_same(P.metric_reconciliation(spark, tables), tables, P.METRIC_RECONCILIATION_SQL)
