@@ -139,6 +139,21 @@ def test_open_windows_stay_off_the_heap(spark, tmp_path):
         spark.conf.set(sm.STATE_STORE, own)
 
 
+def test_an_hour_of_the_archive_gets_few_files(spark, tmp_path):
+    at = datetime(2026, 10, 1, 1, tzinfo=timezone.utc)
+    for part in range(8):
+        _write_batch(spark, str(tmp_path / "in"), [_message(10 * part + i, 1790812800 + i, "A", part, at) for i in range(10)])
+    events = M.parse_events(sm.message_stream(spark, [str(tmp_path / "in")]), keep_markers=True)
+    own = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))  # a task per file
+    try:
+        sm.await_all([sm.start_archive(events, str(tmp_path / "data"), str(tmp_path / "checkpoint"), {"availableNow": True})])
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", own)
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 80
+    assert len(list((tmp_path / "data").glob("*/*/*/*/*.parquet"))) <= sm.HOUR_FILES
+
+
 def test_reconciliation_matches_sql(spark, small_dir, odd_dir):
     for tables in (small_dir, odd_dir):
         assert_same(P.metric_reconciliation(spark, tables), tables, P.METRIC_RECONCILIATION_SQL)
