@@ -112,6 +112,19 @@ def test_replay_safe_append_skips_existing_keys(spark, tmp_path):
     assert rows == [("x", 1), ("x", 1), ("y", 2)]
 
 
+def test_append_joins_the_files_of_a_day_and_keeps_nothing_cached(spark, tmp_path):
+    path = str(tmp_path / "bytes")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for first in (0, 1000):
+        rows = spark.range(first, first + 1000, numPartitions=8).select(
+            F.lit(datetime(2026, 10, 1, 0, 5)).alias("timestamp"), F.col("id").cast("string").alias("id"),
+            F.lit(1).cast("long").alias("value"), F.lit("app_total_bytes").alias("type"))
+        sm.append_metric_rows(rows, path)
+    assert sm.read_metric_table(spark, path).count() == 2000
+    assert len(list((tmp_path / "bytes").glob("*/*.parquet"))) == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
 def _window_query(spark, tmp_path):
     _write_batch(spark, str(tmp_path / "in"), [_message(1, 1790812800, "A", 5, datetime(2026, 10, 1, 1, tzinfo=timezone.utc))])
     events = M.parse_events(sm.message_stream(spark, [str(tmp_path / "in")]), keep_markers=True)
