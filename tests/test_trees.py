@@ -127,6 +127,19 @@ def test_written_split_has_a_table_for_each_side(spark, small_dir, tmp_path):
     assert {r["split"]: r["n"] for r in found.groupBy("split").agg(F.count("*").alias("n")).collect()} == sides
 
 
+def test_the_chosen_boosted_model_grows_beside_the_search(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.integers(9, size=(300, 2))
+    train = spark.createDataFrame([(i, [float(a), float(b)], float(a * b)) for i, (a, b) in enumerate(x.tolist())],
+                                  "listing_id long, raw_features array<double>, label double")
+    rows, calls, fit = lt.training_rows(train, 3), [], lt.fit_boosted
+    monkeypatch.setattr(lt, "fit_boosted", lambda *args: calls.append(args) or fit(*args))
+    _, (rounds, rate), model = pricing.tuned_boosting(train, [3, 6], [0.5, 0.01], 3, rows)
+    alone, = fit(rows, [-1], [rate], rounds)
+    assert len(calls) == 1 and len(model.trees) == rounds and model.rate == rate
+    assert np.allclose(model.predict(x.astype(float)), alone.predict(x.astype(float)))
+
+
 def test_boosting_takes_one_job_however_many_rounds(spark, monkeypatch):
     rng = np.random.default_rng(1)
     x, y = rng.normal(size=(600, 2)), rng.normal(size=600)
