@@ -1,4 +1,5 @@
 import pickle
+import threading
 
 import numpy as np
 import pytest
@@ -140,6 +141,23 @@ def test_the_chosen_boosted_model_grows_beside_the_search(spark, monkeypatch):
     assert np.allclose(model.predict(x.astype(float)), alone.predict(x.astype(float)))
 
 
+def test_tables_of_the_training_job_are_prepared_while_models_train(spark, small_dir, tmp_path, monkeypatch):
+    class Trained(Exception):
+        pass
+
+    begun = {name: threading.Event() for name in ("write_split", "preparation")}
+    for name, event in begun.items():
+        monkeypatch.setattr(pricing, name, lambda *args, event=event: event.set())
+
+    def train(vecs):
+        assert all(event.wait(60) for event in begun.values())
+        raise Trained
+
+    monkeypatch.setattr(pricing, "fitted_models", train)
+    with pytest.raises(Trained):
+        pricing.price_model_training_job(spark, small_dir, str(tmp_path))
+
+
 def test_boosting_takes_one_job_however_many_rounds(spark, monkeypatch):
     rng = np.random.default_rng(1)
     x, y = rng.normal(size=(600, 2)), rng.normal(size=600)
